@@ -106,7 +106,7 @@ def pattern_lookup(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     )
     candidates = pats.join(expanded, ["kind", "plen", "prefix"], "inner")
     regex = like_regex(F.col("incoming"))
-    return candidates.where(F.col("stored_name").rlike(regex)).select(
+    return candidates.where(F.regexp_like(F.col("stored_name"), regex)).select(
         "kind", "incoming", "stored_id", "stored_name")
 
 
