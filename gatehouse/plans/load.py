@@ -18,6 +18,8 @@ so re-running a failed load with the same load id converges to the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 from gatehouse.functions.columns import hashed_uuid
 from gatehouse.operators.clean import clean_messages, typed_columns
 from gatehouse.operators.dimensions import attach_keys, register_codes, register_members
+from gatehouse.operators.joins import small_side
 from gatehouse.options import LoadOptions
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.schemas import LOADED_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE
@@ -56,6 +59,38 @@ class LoadResult:
         return self.warehouse.of_load("measurement_log", self.load_id).select(*LOADED_COLUMNS)
 
 
+def unprocessed(warehouse: Warehouse, deliveries: DataFrame, options: LoadOptions) -> DataFrame:
+    """Deliveries that no committed load of `warehouse` has processed.
+
+    The ledger holds one row per delivery ever processed, which at scale is far
+    too large to broadcast and far smaller than the bodies, which must never be
+    shuffled.  Only the ledger rows inside the batch's delivery_id range can
+    match, so the ledger is cut to that range (pruned by Parquet statistics)
+    and broadcast when the cut is small, as it is for a stream of new arrivals.
+    """
+    ledger = warehouse.appended("_deliveries")
+    if ledger is None:
+        return deliveries
+    bounds = deliveries.agg(F.min("delivery_id").alias("lo"), F.max("delivery_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return deliveries
+    done = ledger.where(F.col("delivery_id").between(bounds["lo"], bounds["hi"])).select("delivery_id")
+    return deliveries.join(small_side(done, options.max_broadcast_rows), "delivery_id", "left_anti")
+
+
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent Spark actions as concurrent jobs from driver threads.
+
+    Each write of a load is one job; writes that do not depend on each other
+    share the cluster instead of queueing behind one another.
+    """
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def load_deliveries(
     spark: SparkSession,
     warehouse: Warehouse,
@@ -65,22 +100,25 @@ def load_deliveries(
     csv_dir: str | None = None,
 ) -> LoadResult:
     """Load landed deliveries (delivery_id, received_at, body) into `warehouse`."""
-    done = warehouse.table("_deliveries").select("delivery_id")
-    todo = deliveries.select("delivery_id", "received_at", "body").join(done, "delivery_id", "left_anti")
-
+    todo = unprocessed(warehouse, deliveries.select("delivery_id", "received_at", "body"), options)
     parsed = warehouse.stage("parsed", parse_deliveries(todo, options), load_id)
-    warehouse.append("rejects", rejects(parsed), load_id)
 
-    rows = warehouse.stage("measurements", measurement_rows(parsed, options), load_id)
+    staged: dict[str, DataFrame] = {}
+    run_concurrently(
+        lambda: warehouse.append("rejects", rejects(parsed), load_id),
+        lambda: staged.update(rows=warehouse.stage("measurements", measurement_rows(parsed, options), load_id)),
+    )
+    rows = staged["rows"]
     typed = typed_measurements(rows, options)
 
     attrs = {"sensors": ["applicationID", "networkID"], "data_types": [], "plot_labels": []}
-    for table, extra in attrs.items():
-        warehouse.append(table, register_members(typed, warehouse.table(table), table, extra), load_id)
-    warehouse.append("networks", register_codes(typed, warehouse.table("networks"), "networkID", "networkName"),
-                     load_id)
-    warehouse.append("applications", register_codes(typed, warehouse.table("applications"),
-                                                    "applicationID", "applicationName"), load_id)
+    codes = {"networks": ("networkID", "networkName"), "applications": ("applicationID", "applicationName")}
+    run_concurrently(
+        *[(lambda t=t, extra=extra: warehouse.append(
+            t, register_members(typed, warehouse.table(t), t, extra), load_id)) for t, extra in attrs.items()],
+        *[(lambda t=t, c=c: warehouse.append(
+            t, register_codes(typed, warehouse.table(t), c[0], c[1]), load_id)) for t, c in codes.items()],
+    )
 
     dims = {t: warehouse.table(t, [load_id]) for t in attrs}
     keyed = attach_keys(typed, dims, options).withColumn(
@@ -88,15 +126,18 @@ def load_deliveries(
     warehouse.append("measurement_log", keyed, load_id)
     log = warehouse.of_load("measurement_log", load_id)
 
-    warehouse.append("readings", log.select(*WAREHOUSE["readings"].fieldNames()), load_id)
-    for table, value in STATUS_TABLES.items():
-        warehouse.append(table, log.select("readingID", "dataMessageGUID", value), load_id)
-
-    warehouse.append("_deliveries", parsed.select(
-        "delivery_id", F.col("reject_reason").isNull().alias("accepted")), load_id)
+    run_concurrently(
+        lambda: warehouse.append("readings", log.select(*WAREHOUSE["readings"].fieldNames()), load_id),
+        *[(lambda t=t, v=v: warehouse.append(t, log.select("readingID", "dataMessageGUID", v), load_id))
+          for t, v in STATUS_TABLES.items()],
+        lambda: warehouse.append("_deliveries", parsed.select(
+            "delivery_id", F.col("reject_reason").isNull().alias("accepted")), load_id),
+    )
     warehouse.commit(load_id)
 
     if csv_dir is not None:
-        csv_io.append_csv(rows.select(*SENSOR_FIELDS), f"{csv_dir}/sensorData")
-        csv_io.append_csv(gateway_rows(parsed).drop("delivery_id", "gw_pos"), f"{csv_dir}/gatewayData")
+        run_concurrently(
+            lambda: csv_io.append_csv(rows.select(*SENSOR_FIELDS), f"{csv_dir}/sensorData"),
+            lambda: csv_io.append_csv(gateway_rows(parsed).drop("delivery_id", "gw_pos"), f"{csv_dir}/gatewayData"),
+        )
     return LoadResult(warehouse, load_id)
