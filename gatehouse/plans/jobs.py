@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gatehouse.operators import access, audit, clean, maintenance, reports
 from gatehouse.operators.dimensions import pattern_lookup
 from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
-from gatehouse.plans.load import LoadResult, load_deliveries, measurement_rows
+from gatehouse.plans.load import LoadResult, load_deliveries
+from gatehouse.plans.load import measurement_rows as clean_measurement_rows
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.schemas import (
     GATEWAY_FIELDS, LOADED_COLUMNS, READING_KEY, REPORT_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE,
@@ -122,15 +123,15 @@ def pending_flag_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("delivery_id", "msg_pos", "token_pos", "pendingChange")
 
 
-def measurement_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned, split measurement rows in text form."""
-    return measurement_rows(_parsed(spark, data_dir, _options()), _options())
+    return clean_measurement_rows(_parsed(spark, data_dir, _options()), _options())
 
 
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement rows in warehouse types and widths."""
     o = _options()
-    rows = measurement_rows(_parsed(spark, data_dir, o), o)
+    rows = clean_measurement_rows(_parsed(spark, data_dir, o), o)
     typed = clean.typed_projection(rows, o, keep=["delivery_id", "msg_pos", "token_pos"])
     return typed.select("delivery_id", "msg_pos", "token_pos", "dataMessageGUID", "messageDate", "rawData",
                         "dataValue", "plotValue", "dataType", "plotLabel", "applicationID", "networkID",
@@ -427,7 +428,7 @@ def raw_body_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def measurement_csv_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement rows appended to a CSV folder, read back as text."""
     path = f"{new_run_dir(spark, 'measurement_csv_dump')}/sensorData"
-    csv_io.append_csv(measurement_rows_job(spark, data_dir).select(*SENSOR_FIELDS), path)
+    csv_io.append_csv(measurement_rows(spark, data_dir).select(*SENSOR_FIELDS), path)
     return csv_io.read_csv_text(spark, path, SENSOR_FIELDS)
 
 

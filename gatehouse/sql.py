@@ -10,6 +10,27 @@ from __future__ import annotations
 from pathlib import Path
 
 _OPERATORS = Path(__file__).parent / "operators"
+_SOURCES = Path(__file__).parent / "sources"
+
+# Shared CTE lists that envelope queries build on, in dependency order.
+ENVELOPE_STEPS = [_SOURCES / "envelopes.sql"]
+CLEANING_STEPS = [_SOURCES / "envelopes.sql", _OPERATORS / "clean.sql"]
+
+# Envelope query name -> (steps it builds on, its final SELECT).
+COMPOSED = {
+    "envelope_rejects": (ENVELOPE_STEPS, _SOURCES / "envelope_rejects.sql"),
+    "sensor_message_rows": (ENVELOPE_STEPS, _SOURCES / "sensor_message_rows.sql"),
+    "gateway_rows": (ENVELOPE_STEPS, _SOURCES / "gateway_rows.sql"),
+    "gateway_count_check": (ENVELOPE_STEPS, _SOURCES / "gateway_count_check.sql"),
+    "message_lateness": (ENVELOPE_STEPS, _SOURCES / "message_lateness.sql"),
+    "network_filter": (ENVELOPE_STEPS, _OPERATORS / "network_filter.sql"),
+    "trailing_trim": (CLEANING_STEPS, _OPERATORS / "trailing_trim.sql"),
+    "air_quality_repair": (CLEANING_STEPS, _OPERATORS / "air_quality_repair.sql"),
+    "zip_explode": (CLEANING_STEPS, _OPERATORS / "zip_explode.sql"),
+    "pending_flag_recode": (CLEANING_STEPS, _OPERATORS / "pending_flag_recode.sql"),
+    "measurement_rows": (CLEANING_STEPS, _OPERATORS / "measurement_rows.sql"),
+    "typed_projection": (CLEANING_STEPS, _OPERATORS / "typed_projection.sql"),
+}
 
 # Query name -> SQL file beside its operator.
 SQL_FILES = {
@@ -30,6 +51,13 @@ SQL_FILES = {
 }
 
 
+def _composed(steps: list[Path], final: Path) -> str:
+    ctes = ",\n".join(p.read_text().strip() for p in steps)
+    return f"WITH\n{ctes}\n{final.read_text()}"
+
+
 def query_sql() -> dict[str, str]:
     """Query name -> SQL text."""
-    return {name: path.read_text() for name, path in SQL_FILES.items()}
+    out = {name: path.read_text() for name, path in SQL_FILES.items()}
+    out.update({name: _composed(steps, final) for name, (steps, final) in COMPOSED.items()})
+    return out
