@@ -89,15 +89,6 @@ def primary_key_violations(name: str, df: DataFrame, key: list[str]) -> DataFram
     return _one(name, F.coalesce(F.sum("v"), F.lit(0)), dup.unionByName(nulls))
 
 
-def foreign_key_violations(name: str, child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
-    """Child rows with a non-null reference that no parent row has."""
-    refs = child.select(*key)
-    for c in key:
-        refs = refs.where(F.col(c).isNotNull())
-    missing = refs.join(parent.select(*key).distinct(), key, "left_anti")
-    return _one(name, F.count(F.lit(1)), missing)
-
-
 def not_null_violations(table: str, df: DataFrame, columns: list[str]) -> DataFrame:
     """One row per column: nn_<table>_<column> and its null count, in one pass."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
@@ -106,22 +97,77 @@ def not_null_violations(table: str, df: DataFrame, columns: list[str]) -> DataFr
         for c in columns])))
 
 
-def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
-    """Violations per declared constraint of the warehouse (0 when clean)."""
+def _unpivot(counts: DataFrame, names: dict[str, str]) -> DataFrame:
+    """One row per (constraint name, count column) of a single-row aggregate."""
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("constraint_name"), F.col(c).cast("long").alias("violations"))
+        for name, c in names.items()])))
+
+
+def reading_checks(tables: dict[str, DataFrame], max_broadcast_rows: int, salt_buckets: int) -> DataFrame:
+    """Foreign keys of readings to the three dimensions and its not-null columns, in one pass.
+
+    Each parent's distinct identifiers are looked up (broadcast when small,
+    salted shuffle otherwise) and flagged; one aggregation then counts the
+    missing references and nulls.
+    """
+    r = tables["readings"]
+    counts, names = [], {}
+    for parent, key in [("sensors", "sensorID"), ("data_types", "dataTypeID"), ("plot_labels", "plotLabelID")]:
+        flag = f"_has_{key}"
+        ids = tables[parent].where(F.col(key).isNotNull()).select(key).distinct().withColumn(flag, F.lit(True))
+        r = lookup_join(r, ids, key, "left", max_broadcast_rows=max_broadcast_rows,
+                        salt_buckets=salt_buckets, salt_columns=READING_KEY)
+        counts.append(F.count_if(F.col(key).isNotNull() & F.col(flag).isNull()).alias(f"fk_{parent}"))
+        names[f"fk_readings_{parent}"] = f"fk_{parent}"
+    for c in READING_COLUMNS:
+        counts.append(F.count_if(F.col(c).isNull()).alias(f"nn_{c}"))
+        names[f"nn_readings_{c}"] = f"nn_{c}"
+    return _unpivot(r.agg(*counts), names)
+
+
+def status_checks(tables: dict[str, DataFrame]) -> DataFrame:
+    """Foreign keys of the four status tables to readings and their not-null columns.
+
+    The status tables are stacked with their name, so readings' keys are
+    shuffled once for all four reference checks.
+    """
+    stacked = None
+    for table in STATUS_TABLES:
+        part = tables[table].select(F.lit(table).alias("table_name"), *READING_KEY)
+        stacked = part if stacked is None else stacked.unionByName(part)
+    tags = F.broadcast(stacked.sparkSession.createDataFrame([(t,) for t in STATUS_TABLES], "table_name string"))
+    complete = stacked.where(F.col("readingID").isNotNull() & F.col("dataMessageGUID").isNotNull())
+    missing = (complete.join(tables["readings"].select(*READING_KEY).distinct(), READING_KEY, "left_anti")
+               .groupBy("table_name").agg(F.count(F.lit(1)).alias("n")))
+    fk = tags.join(missing, "table_name", "left").select(
+        F.concat(F.lit("fk_"), F.col("table_name"), F.lit("_readings")).alias("constraint_name"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("violations"))
+    nulls = stacked.groupBy("table_name").agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in READING_KEY])
+    nulls = tags.join(nulls, "table_name", "left").select(F.inline(F.array(*[
+        F.struct(F.concat(F.lit("nn_"), F.col("table_name"), F.lit(f"_{c}")).alias("constraint_name"),
+                 F.coalesce(F.col(c), F.lit(0)).cast("long").alias("violations"))
+        for c in READING_KEY])))
+    return fk.unionByName(nulls)
+
+
+def integrity_report(tables: dict[str, DataFrame], *, max_broadcast_rows: int = 2_000_000,
+                     salt_buckets: int = 16) -> DataFrame:
+    """Violations per declared constraint of the warehouse (0 when clean).
+
+    Readings, the largest table, is read three times: once for its references
+    and nulls, once for its primary key, once for its keys as a parent.
+    """
     parts = [
         primary_key_violations("pk_sensors", tables["sensors"], ["sensorID"]),
         primary_key_violations("pk_data_types", tables["data_types"], ["dataTypeID"]),
         primary_key_violations("pk_plot_labels", tables["plot_labels"], ["plotLabelID"]),
         primary_key_violations("pk_readings", tables["readings"], READING_KEY),
-        foreign_key_violations("fk_readings_sensors", tables["readings"], tables["sensors"], ["sensorID"]),
-        foreign_key_violations("fk_readings_data_types", tables["readings"], tables["data_types"], ["dataTypeID"]),
-        foreign_key_violations("fk_readings_plot_labels", tables["readings"], tables["plot_labels"],
-                               ["plotLabelID"]),
+        reading_checks(tables, max_broadcast_rows, salt_buckets),
+        status_checks(tables),
     ]
-    for table in STATUS_TABLES:
-        parts.append(foreign_key_violations(f"fk_{table}_readings", tables[table], tables["readings"], READING_KEY))
-    nullable = {("sensors", "sensorName"), *[(t, v) for t, v in STATUS_TABLES.items()]}
-    for table in ["sensors", "data_types", "plot_labels", "readings", *STATUS_TABLES]:
+    nullable = {("sensors", "sensorName")}
+    for table in ["sensors", "data_types", "plot_labels"]:
         cols = [c for c in WAREHOUSE[table].fieldNames() if (table, c) not in nullable]
         parts.append(not_null_violations(table, tables[table], cols))
     out = parts[0]

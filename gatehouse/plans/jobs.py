@@ -297,7 +297,9 @@ def _dedup_cascade(spark: SparkSession, tables: dict[str, DataFrame], job: str)
     new_tables = {"readings": ranked.where(F.col("rownum") == 1).drop("rownum")}
     for t in STATUS_TABLES:
         new_tables[t] = maintenance.without_keys(tables[t], gone)
-    return out.write_tables(new_tables)
+    out.write_tables(new_tables)
+    out.drop_staging()
+    return out
 
 
 def duplicate_readings_delete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,6 +366,7 @@ def rekey_sensors_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     mapping = out.stage("mapping", maintenance.case_variant_sensors(t["sensors"]), "rewrite")
     out.write_tables({"readings": maintenance.rekey_readings(t["readings"], mapping),
                       "sensors": maintenance.retire_sensors(t["sensors"], mapping)})
+    out.drop_staging()
     return out.table("readings")
 
 

@@ -10,7 +10,8 @@ One load is a fixed sequence of bulk writes, each a single Spark job:
 6. attach surrogate keys and write the measurement log;
 7. append readings and the four status tables;
 8. record the processed deliveries and commit the load;
-9. optionally append the measurement and gateway CSV dumps.
+9. optionally append the measurement and gateway CSV dumps;
+10. remove the load's own staging copies.
 
 Every step is deterministic (hashed identifiers, partition overwrite per load),
 so re-running a failed load with the same load id converges to the same tables.
@@ -140,4 +141,5 @@ def load_deliveries(
             lambda: csv_io.append_csv(rows.select(*SENSOR_FIELDS), f"{csv_dir}/sensorData"),
             lambda: csv_io.append_csv(gateway_rows(parsed).drop("delivery_id", "gw_pos"), f"{csv_dir}/gatewayData"),
         )
+    warehouse.drop_staging()
     return LoadResult(warehouse, load_id)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gatehouse.schemas import WAREHOUSE
-from gatehouse.sources.tables import partition_values, path_exists, read_table, table_path
+from gatehouse.sources.tables import delete_path, partition_values, path_exists, read_table, table_path
 
 SEEDED = ["sensors", "data_types", "plot_labels", "readings",
           "signal_status", "battery_status", "pending_changes", "sensor_voltage"]
@@ -54,6 +54,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
+        self._staged: set[str] = set()
 
     # -- layout ---------------------------------------------------------------
     def schema(self, name: str) -> T.StructType:
@@ -131,8 +132,15 @@ class Warehouse:
         """Write an intermediate result of a load and read it back, cutting lineage."""
         path = self.staging_path(name, load_id)
         df.write.mode("overwrite").parquet(path)
+        self._staged.add(path)
         return self.spark.read.parquet(path)
 
+    def drop_staging(self) -> None:
+        """Remove the intermediate results this object staged (and nothing else)."""
+        for path in sorted(self._staged):
+            delete_path(self.spark, path)
+        self._staged.clear()
+
     def commit(self, load_id: str) -> None:
         """Make a load visible.  Written last, after every table of the load."""
         (self.spark.createDataFrame([(load_id,)], f"{LOAD_ID} string")

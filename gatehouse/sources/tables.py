@@ -64,3 +64,10 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
         if status.isDirectory() and name.startswith(prefix):
             out.append(unquote(name[len(prefix):]))
     return out
+
+
+def delete_path(spark: SparkSession, path: str) -> None:
+    """Recursively delete a folder this library wrote in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
