@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import access, audit, clean, maintenance, reports
+from gatehouse.operators import access, audit, clean, health, maintenance, reports
 from gatehouse.operators.dimensions import pattern_lookup
 from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.load import LoadResult, load_deliveries
@@ -404,6 +404,17 @@ def reading_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reading_status_report(t["readings"], t)
 
 
+def sensor_health_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: reading count, latest message date and battery, signal, voltage and flag then."""
+    t = _tables(spark, data_dir, ["readings", "sensors", *STATUS_TABLES])
+    return health.latest_sensor_health(reports.reading_status_report(t["readings"], t), t["sensors"])
+
+
+def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 1800) -> DataFrame:
+    """Pauses longer than min_gap_seconds between consecutive reports of each sensor."""
+    return health.reporting_gaps(_tables(spark, data_dir, ["readings"])["readings"], min_gap_seconds)
+
+
 def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings report exported as one CSV output per sensor, read back.
 
