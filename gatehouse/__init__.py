@@ -9,5 +9,3 @@ provides the read, maintenance, export and access-audit jobs that run over it.
 Every job is a composition of DataFrame operations so that Catalyst plans it
 and Spark distributes it; batch and Structured Streaming share the same code.
 """
-
-__all__ = ["schemas"]

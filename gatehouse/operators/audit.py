@@ -13,7 +13,7 @@ def gateway_count_check(parsed: DataFrame) -> DataFrame:
     """Each gateway row's claimed message count against the messages carried."""
     rows = accepted(parsed).select(
         "delivery_id", F.size("messages").alias("actual"),
-        F.posexplode(gateway_list(parsed)).alias("gw_pos", "g"))
+        F.posexplode(gateway_list()).alias("gw_pos", "g"))
     claimed = F.col("g")["count"].try_cast("int")
     return rows.select("delivery_id", "gw_pos", claimed.alias("claimed"), "actual",
                        F.when(claimed.isNotNull(), claimed == F.col("actual")).alias("matches"))
@@ -25,8 +25,8 @@ def message_lateness(parsed: DataFrame, network: str) -> DataFrame:
     Only deliveries whose gatewayMessage is a single object have one gateway
     date.  Nothing is dropped for being late.
     """
-    gw = accepted(parsed).where(gateway_is_object(parsed)).select(
-        "delivery_id", parse_datetime(F.get(gateway_list(parsed), 0)["date"]).alias("gateway_date"),
+    gw = accepted(parsed).where(gateway_is_object()).select(
+        "delivery_id", parse_datetime(F.get(gateway_list(), 0)["date"]).alias("gateway_date"),
         F.posexplode("messages").alias("msg_pos", "m"))
     on_net = gw.where(F.col("m")["networkID"] == F.lit(network))
     msg_date = parse_datetime(F.col("m")["messageDate"])

@@ -19,9 +19,7 @@ from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.load import LoadResult, load_deliveries
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
 from gatehouse.plans.warehouse import Warehouse
-from gatehouse.schemas import (
-    GATEWAY_FIELDS, LOADED_COLUMNS, READING_KEY, REPORT_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE,
-)
+from gatehouse.schemas import GATEWAY_FIELDS, LOADED_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE
 from gatehouse.sources import archive, csv as csv_io
 from gatehouse.sources.envelopes import gateway_rows as flatten_gateways
 from gatehouse.sources.envelopes import parse_deliveries, rejects

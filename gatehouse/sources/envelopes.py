@@ -130,17 +130,17 @@ def sensor_message_rows(parsed: DataFrame) -> DataFrame:
     ).select("delivery_id", "msg_pos", *[F.col("m")[f].alias(f) for f in SENSOR_FIELDS])
 
 
-def gateway_list(parsed: DataFrame) -> Column:
+def gateway_list() -> Column:
     """The gateway header as a list: an object gives one item, a list its items."""
     return F.from_json(F.col("gateway_json"), GATEWAY_LIST)
 
 
-def gateway_is_object(parsed: DataFrame) -> Column:
+def gateway_is_object() -> Column:
     return F.ltrim(F.col("gateway_json")).startswith("{")
 
 
 def gateway_rows(parsed: DataFrame) -> DataFrame:
     """One row per gateway item of accepted deliveries (gw_pos 0-based), as text."""
     return accepted(parsed).select(
-        "delivery_id", F.posexplode(gateway_list(parsed)).alias("gw_pos", "g"),
+        "delivery_id", F.posexplode(gateway_list()).alias("gw_pos", "g"),
     ).select("delivery_id", "gw_pos", *[F.col("g")[f].alias(f) for f in GATEWAY_FIELDS])
