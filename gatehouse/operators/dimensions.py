@@ -40,13 +40,38 @@ def first_spellings(measurements: DataFrame, name_col: str, attrs: Sequence[str]
             .select("name_key", "f.*"))
 
 
+def distinct_name_counts(measurements: DataFrame) -> dict[str, int]:
+    """Distinct case-insensitive names per named dimension in one pass (one job)."""
+    counts = measurements.agg(*[
+        F.count_distinct(name_key(F.col(name_col))).alias(table)
+        for table, (_, name_col) in NAMED_DIMENSIONS.items()]).first()
+    return {table: int(counts[table]) for table in NAMED_DIMENSIONS}
+
+
+def members_named(existing: DataFrame, name_col: str, keys: DataFrame, keys_small: bool) -> DataFrame:
+    """Rows of a dimension whose case-insensitive name is among `keys` (column name_key).
+
+    The batch's distinct names are few next to a dimension that has grown with
+    the fleet, so when their count is proven small they are broadcast and the
+    dimension is only scanned and probed, never shuffled.
+    """
+    keyed = existing.where(F.col(name_col).isNotNull()).withColumn("name_key", name_key(F.col(name_col)))
+    return keyed.join(F.broadcast(keys) if keys_small else keys, "name_key", "left_semi")
+
+
 def register_members(
     measurements: DataFrame, existing: DataFrame, table: str, attrs: Sequence[str] = (),
+    names_small: bool = True,
 ) -> DataFrame:
-    """Members that `measurements` name and `existing` lacks, ready to append."""
+    """Members that `measurements` name and `existing` lacks, ready to append.
+
+    `names_small` says the measurements' distinct names were counted and fit
+    a broadcast (see distinct_name_counts).
+    """
     id_col, name_col = NAMED_DIMENSIONS[table]
-    known = existing.where(F.col(name_col).isNotNull()).select(name_key(F.col(name_col)).alias("name_key"))
-    new = first_spellings(measurements, name_col, attrs).join(known.distinct(), "name_key", "left_anti")
+    candidates = first_spellings(measurements, name_col, attrs)
+    known = members_named(existing, name_col, candidates.select("name_key"), names_small)
+    new = candidates.join(known.select("name_key").distinct(), "name_key", "left_anti")
     return new.select(hashed_uuid(table, F.col("name_key")).alias(id_col), name_col, *attrs)
 
 
@@ -67,19 +92,31 @@ def member_lookup(members: DataFrame, table: str) -> DataFrame:
             .select("name_key", "b.*"))
 
 
-def attach_keys(measurements: DataFrame, dims: dict[str, DataFrame], options: LoadOptions) -> DataFrame:
+def attach_keys(measurements: DataFrame, dims: dict[str, DataFrame], options: LoadOptions,
+                names_small: dict[str, bool] | None = None) -> DataFrame:
     """Replace sensor, data type and plot label names by their members.
 
     Adds sensorID, dataTypeID and plotLabelID, and replaces the three name
     columns by the stored spellings.  The device's own sensorID is dropped.
+    Each dimension is first cut to the names this batch uses: the lookup then
+    has at most one row per such name, so once their count is proven small
+    (`names_small`, from distinct_name_counts) it is broadcast however large
+    the dimension has grown.
     """
+    if names_small is None:
+        counts = distinct_name_counts(measurements)
+        names_small = {t: n <= options.max_broadcast_rows for t, n in counts.items()}
     out = measurements.drop("sensorID")
     for table, (id_col, name_col) in NAMED_DIMENSIONS.items():
-        lookup = member_lookup(dims[table], table).withColumnRenamed(name_col, "_stored")
+        used = measurements.where(F.col(name_col).isNotNull()).select(
+            name_key(F.col(name_col)).alias("name_key")).distinct()
+        members = members_named(dims[table], name_col, used, names_small[table]).drop("name_key")
+        lookup = member_lookup(members, table).withColumnRenamed(name_col, "_stored")
         out = out.withColumn("name_key", name_key(F.col(name_col)))
         out = lookup_join(out, lookup, "name_key", "left",
                           max_broadcast_rows=options.max_broadcast_rows,
-                          salt_buckets=options.salt_buckets, salt_columns=ARRIVAL_ORDER)
+                          salt_buckets=options.salt_buckets, salt_columns=ARRIVAL_ORDER,
+                          known_small=names_small[table])
         out = out.withColumn(name_col, F.col("_stored")).drop("_stored", "name_key")
     return out
 

@@ -22,6 +22,7 @@ def lookup_join(
     max_broadcast_rows: int,
     salt_buckets: int,
     salt_columns: Sequence[str],
+    known_small: bool | None = None,
 ) -> DataFrame:
     """Join a large fact table to a lookup that is unique on `key`.
 
@@ -29,9 +30,11 @@ def lookup_join(
     one is joined by a shuffle in which each fact row takes a salt from a hash
     of `salt_columns` and the lookup is replicated once per salt value: a key
     that holds a third of all facts is spread over `salt_buckets` tasks instead
-    of landing in one.  The result is the same either way.
+    of landing in one.  The result is the same either way.  `known_small`
+    passes a size bound the caller has already proven, saving the check.
     """
-    if has_at_most(lookup, max_broadcast_rows):
+    small = has_at_most(lookup, max_broadcast_rows) if known_small is None else known_small
+    if small:
         return facts.join(F.broadcast(lookup), key, how)
     salted_facts = facts.withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salt_buckets)).cast("int"))

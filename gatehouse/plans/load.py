@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import hashed_uuid
 from gatehouse.operators.clean import clean_messages, typed_columns
-from gatehouse.operators.dimensions import attach_keys, register_codes, register_members
+from gatehouse.operators.dimensions import attach_keys, distinct_name_counts, register_codes, register_members
 from gatehouse.operators.joins import small_side
 from gatehouse.options import LoadOptions
 from gatehouse.plans.warehouse import Warehouse
@@ -112,17 +112,21 @@ def load_deliveries(
     rows = staged["rows"]
     typed = typed_measurements(rows, options)
 
+    # One job proves how many distinct names each dimension sees in this batch;
+    # that bounds every lookup below and decides broadcast or shuffle.
+    names_small = {t: n <= options.max_broadcast_rows for t, n in distinct_name_counts(typed).items()}
     attrs = {"sensors": ["applicationID", "networkID"], "data_types": [], "plot_labels": []}
     codes = {"networks": ("networkID", "networkName"), "applications": ("applicationID", "applicationName")}
     run_concurrently(
         *[(lambda t=t, extra=extra: warehouse.append(
-            t, register_members(typed, warehouse.table(t), t, extra), load_id)) for t, extra in attrs.items()],
+            t, register_members(typed, warehouse.table(t), t, extra, names_small[t]), load_id))
+          for t, extra in attrs.items()],
         *[(lambda t=t, c=c: warehouse.append(
             t, register_codes(typed, warehouse.table(t), c[0], c[1]), load_id)) for t, c in codes.items()],
     )
 
     dims = {t: warehouse.table(t, [load_id]) for t in attrs}
-    keyed = attach_keys(typed, dims, options).withColumn(
+    keyed = attach_keys(typed, dims, options, names_small).withColumn(
         "readingID", hashed_uuid("readings", F.col("delivery_id"), F.col("msg_pos"), F.col("token_pos")))
     warehouse.append("measurement_log", keyed, load_id)
     log = warehouse.of_load("measurement_log", load_id)

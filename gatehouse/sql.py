@@ -11,10 +11,12 @@ from pathlib import Path
 
 _OPERATORS = Path(__file__).parent / "operators"
 _SOURCES = Path(__file__).parent / "sources"
+_PLANS = Path(__file__).parent / "plans"
 
 # Shared CTE lists that envelope queries build on, in dependency order.
 ENVELOPE_STEPS = [_SOURCES / "envelopes.sql"]
 CLEANING_STEPS = [_SOURCES / "envelopes.sql", _OPERATORS / "clean.sql"]
+LOAD_STEPS = [*CLEANING_STEPS, _PLANS / "loaded_measurements.sql"]
 
 # Envelope query name -> (steps it builds on, its final SELECT).
 COMPOSED = {
@@ -30,6 +32,10 @@ COMPOSED = {
     "pending_flag_recode": (CLEANING_STEPS, _OPERATORS / "pending_flag_recode.sql"),
     "measurement_rows": (CLEANING_STEPS, _OPERATORS / "measurement_rows.sql"),
     "typed_projection": (CLEANING_STEPS, _OPERATORS / "typed_projection.sql"),
+    "envelope_load": (LOAD_STEPS, _PLANS / "envelope_load.sql"),
+    "incremental_load_batches": (LOAD_STEPS, _PLANS / "envelope_load.sql"),
+    "envelope_stream_load": (LOAD_STEPS, _PLANS / "envelope_load.sql"),
+    "warehouse_report_after_load": (LOAD_STEPS, _PLANS / "warehouse_report_after_load.sql"),
 }
 
 # Query name -> SQL file beside its operator.
