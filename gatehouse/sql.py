@@ -36,6 +36,12 @@ COMPOSED = {
     "incremental_load_batches": (LOAD_STEPS, _PLANS / "envelope_load.sql"),
     "envelope_stream_load": (LOAD_STEPS, _PLANS / "envelope_load.sql"),
     "warehouse_report_after_load": (LOAD_STEPS, _PLANS / "warehouse_report_after_load.sql"),
+    "gateway_csv_dump": (ENVELOPE_STEPS, _SOURCES / "gateway_csv_dump.sql"),
+    "measurement_csv_dump": (CLEANING_STEPS, _SOURCES / "measurement_csv_dump.sql"),
+    "pattern_name_lookup": (LOAD_STEPS, _OPERATORS / "pattern_name_lookup.sql"),
+    "register_networks": (CLEANING_STEPS, _PLANS / "register_networks.sql"),
+    "register_applications": (CLEANING_STEPS, _PLANS / "register_applications.sql"),
+    "reload_same_deliveries": (LOAD_STEPS, _PLANS / "reload_same_deliveries.sql"),
 }
 
 # Query name -> SQL file beside its operator.
@@ -54,6 +60,10 @@ SQL_FILES = {
     "purge_network_cascade": _OPERATORS / "purge_network_cascade.sql",
     "resent_body_detection": _OPERATORS / "resent_body_detection.sql",
     "integrity_report": _OPERATORS / "integrity_report.sql",
+    "raw_body_archive": _SOURCES / "raw_body_archive.sql",
+    "per_sensor_export": _SOURCES / "per_sensor_export.sql",
+    "reporting_gaps": _OPERATORS / "reporting_gaps.sql",
+    "sensor_health_latest": _OPERATORS / "sensor_health_latest.sql",
 }
 
 
