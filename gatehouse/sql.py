@@ -42,6 +42,12 @@ COMPOSED = {
     "register_networks": (CLEANING_STEPS, _PLANS / "register_networks.sql"),
     "register_applications": (CLEANING_STEPS, _PLANS / "register_applications.sql"),
     "reload_same_deliveries": (LOAD_STEPS, _PLANS / "reload_same_deliveries.sql"),
+    "register_sensors": (LOAD_STEPS, _PLANS / "register_sensors.sql"),
+    "register_data_types": (LOAD_STEPS, _PLANS / "register_data_types.sql"),
+    "register_plot_labels": (LOAD_STEPS, _PLANS / "register_plot_labels.sql"),
+    "surrogate_key_lookup": (LOAD_STEPS, _PLANS / "surrogate_key_lookup.sql"),
+    "status_rows_load": (LOAD_STEPS, _PLANS / "status_rows_load.sql"),
+    "load_then_dedup_counts": (LOAD_STEPS, _PLANS / "load_then_dedup_counts.sql"),
 }
 
 # Query name -> SQL file beside its operator.
