@@ -204,7 +204,8 @@ def purge_network(tables: dict[str, DataFrame], network: int, max_broadcast_rows
     on_network = F.coalesce(F.col("networkID") == F.lit(network), F.lit(False))
     doomed = small_side(sensors.where(on_network).select("sensorID").distinct(), max_broadcast_rows)
     readings = tables["readings"]
-    doomed_keys = readings.join(doomed, "sensorID", "left_semi").select(*READING_KEY).distinct()
+    doomed_keys = small_side(readings.join(doomed, "sensorID", "left_semi").select(*READING_KEY).distinct(),
+                             max_broadcast_rows)
     out = {
         "sensors": sensors.where(~on_network),
         "readings": readings.join(doomed, "sensorID", "left_anti"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators import access, audit, clean, health, maintenance, reports
 from gatehouse.operators.dimensions import pattern_lookup
+from gatehouse.operators.joins import small_side
 from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.load import LoadResult, load_deliveries
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
@@ -291,7 +292,7 @@ def _dedup_cascade(spark: SparkSession, tables: dict[str, DataFrame], job: str)
     run = new_run_dir(spark, job)
     out = Warehouse(spark, f"{run}/deduplicated")
     ranked = out.stage("ranked", maintenance.rank_duplicates(tables["readings"]), "rewrite")
-    gone = maintenance.deleted_reading_keys(ranked)
+    gone = small_side(maintenance.deleted_reading_keys(ranked), 2_000_000)
     new_tables = {"readings": ranked.where(F.col("rownum") == 1).drop("rownum")}
     for t in STATUS_TABLES:
         new_tables[t] = maintenance.without_keys(tables[t], gone)

@@ -136,3 +136,17 @@ def test_load_of_given_tables_matches_expected_counts(spark, small_dir, scratch)
     assert m.where(F.col("sensorName").isNull() | F.col("dataType").isNull()).count() == 0
     accepted = wh.table("_deliveries").where("accepted").count()
     assert accepted + wh.table("rejects").count() == read_table(spark, small_dir, "deliveries").count()
+
+
+def test_shuffle_paths_give_the_same_load(spark, scratch, small_dir):
+    """Every lookup forced onto the salted-shuffle path loads the same rows."""
+    from gatehouse.sources.tables import read_table
+
+    given = read_table(spark, small_dir, "deliveries")
+    a = load_deliveries(spark, Warehouse(spark, f"{scratch}/a", seed_dir=small_dir), given, "l1", LoadOptions())
+    b = load_deliveries(spark, Warehouse(spark, f"{scratch}/b", seed_dir=small_dir), given, "l1",
+                        LoadOptions(max_broadcast_rows=0, salt_buckets=3))
+    assert _rows(a.measurements()) == _rows(b.measurements())
+    ids = ["readingID", "sensorID", "dataTypeID", "plotLabelID"]
+    assert _rows(a.warehouse.of_load("measurement_log", "l1"), ids) == \
+        _rows(b.warehouse.of_load("measurement_log", "l1"), ids)

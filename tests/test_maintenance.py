@@ -110,3 +110,15 @@ def test_case_variants_and_rekey(spark):
     assert sorted(r.sensorID or "" for r in maintenance.retire_sensors(t["sensors"], mapping).collect()) == \
         ["", "s1", "s3", "s3"]
     assert rekeyed.where(F.col("sensorID") == "s2").count() == 0
+
+
+def test_shuffle_paths_agree(spark):
+    t = _warehouse(spark)
+    a = sorted(map(tuple, maintenance.integrity_report(t).collect()))
+    b = sorted(map(tuple, maintenance.integrity_report(t, max_broadcast_rows=0, salt_buckets=3).collect()))
+    assert a == b
+    args = (t["readings"], t["sensors"], t["data_types"], t["plot_labels"])
+    assert sorted(map(tuple, maintenance.orphan_readings(*args).collect())) == \
+        sorted(map(tuple, maintenance.orphan_readings(*args, max_broadcast_rows=0, salt_buckets=3).collect()))
+    assert sorted(map(tuple, maintenance.purge_network(t, 20, max_broadcast_rows=0)["signal_status"].collect()),
+                  key=str) == sorted(map(tuple, maintenance.purge_network(t, 20)["signal_status"].collect()), key=str)
