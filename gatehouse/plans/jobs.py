@@ -18,6 +18,7 @@ from gatehouse.operators.dimensions import pattern_lookup
 from gatehouse.operators.joins import small_side
 from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.load import LoadResult, load_deliveries
+from gatehouse.plans.parallel import row_counts
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.schemas import GATEWAY_FIELDS, LOADED_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE
@@ -276,7 +277,7 @@ def warehouse_report_after_load(spark: SparkSession, data_dir: str) -> DataFrame
 def load_then_dedup_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before loading, after loading and after duplicate clean-up."""
     names = ["readings", *STATUS_TABLES]
-    given = {n: read_table(spark, data_dir, n).count() for n in names}
+    given = row_counts({n: read_table(spark, data_dir, n) for n in names})
     wh = _load(spark, data_dir, "load_then_dedup_counts").warehouse
     loaded = wh.counts(names)
     clean_wh = _dedup_cascade(spark, {n: wh.table(n) for n in names}, "load_then_dedup_counts")
@@ -317,7 +318,7 @@ def duplicate_cascade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows kept and lost per table by the duplicate clean-up."""
     names = ["readings", *STATUS_TABLES]
     tables = _tables(spark, data_dir, names)
-    before = {n: tables[n].count() for n in names}
+    before = row_counts(tables)
     after = _dedup_cascade(spark, tables, "duplicate_cascade_counts").counts(names)
     return spark.createDataFrame(
         [(n, before[n], before[n] - after[n], after[n]) for n in names],
@@ -346,7 +347,7 @@ def purge_network_cascade(spark: SparkSession, data_dir: str, network: int = 603
     tables = _tables(spark, data_dir, names)
     run = new_run_dir(spark, "purge_network_cascade")
     out = Warehouse(spark, f"{run}/purged").write_tables(maintenance.purge_network(tables, network))
-    before = {n: tables[n].count() for n in names}
+    before = row_counts(tables)
     after = out.counts(names)
     return spark.createDataFrame([(n, before[n] - after[n], after[n]) for n in names],
                                  "table_name string, rows_deleted bigint, rows_after bigint")

@@ -19,8 +19,6 @@ so re-running a failed load with the same load id converges to the same tables.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +29,7 @@ from gatehouse.operators.clean import clean_messages, typed_columns
 from gatehouse.operators.dimensions import attach_keys, distinct_name_counts, register_codes, register_members
 from gatehouse.operators.joins import small_side
 from gatehouse.options import LoadOptions
+from gatehouse.plans.parallel import run_concurrently
 from gatehouse.plans.warehouse import Warehouse
 from gatehouse.schemas import LOADED_COLUMNS, SENSOR_FIELDS, STATUS_TABLES, WAREHOUSE
 from gatehouse.sources import csv as csv_io
@@ -79,19 +78,6 @@ def unprocessed(warehouse: Warehouse, deliveries: DataFrame, options: LoadOption
     return deliveries.join(small_side(done, options.max_broadcast_rows), "delivery_id", "left_anti")
 
 
-def run_concurrently(*steps: Callable[[], object]) -> list:
-    """Run independent Spark actions as concurrent jobs from driver threads.
-
-    Each write of a load is one job; writes that do not depend on each other
-    share the cluster instead of queueing behind one another.
-    """
-    if len(steps) == 1:
-        return [steps[0]()]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        futures = [pool.submit(step) for step in steps]
-        return [f.result() for f in futures]
-
-
 def load_deliveries(
     spark: SparkSession,
     warehouse: Warehouse,

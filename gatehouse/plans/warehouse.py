@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gatehouse.plans.parallel import row_counts, run_concurrently
 from gatehouse.schemas import WAREHOUSE
 from gatehouse.sources.tables import delete_path, partition_values, path_exists, read_table, table_path
 
@@ -149,11 +150,14 @@ class Warehouse:
          .partitionBy(LOAD_ID).parquet(self.path("_commits")))
 
     def counts(self, names: Iterable[str]) -> dict[str, int]:
-        return {n: self.table(n).count() for n in names}
+        """Row counts of tables as readers see them, in one job."""
+        return row_counts({n: self.table(n) for n in names})
 
     def write_tables(self, tables: dict[str, DataFrame]) -> "Warehouse":
-        """Write whole tables (after a delete or re-key) as one committed load of a new warehouse."""
-        for name, df in tables.items():
-            self.append(name, df, "rewrite")
+        """Write whole tables (after a delete or re-key) as one committed load of a new warehouse.
+
+        The tables are written by concurrent jobs, then committed together.
+        """
+        run_concurrently(*[(lambda n=n, df=df: self.append(n, df, "rewrite")) for n, df in tables.items()])
         self.commit("rewrite")
         return self
