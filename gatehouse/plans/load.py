@@ -88,6 +88,11 @@ def load_deliveries(
 ) -> LoadResult:
     """Load landed deliveries (delivery_id, received_at, body) into `warehouse`."""
     todo = unprocessed(warehouse, deliveries.select("delivery_id", "received_at", "body"), options)
+    parallelism = spark.sparkContext.defaultParallelism
+    if todo.rdd.getNumPartitions() < parallelism:
+        # A landed folder at scale has far more files than cores; only a small
+        # input read as one or two splits is spread out before the JSON parse.
+        todo = todo.repartition(parallelism, "delivery_id")
     parsed = warehouse.stage("parsed", parse_deliveries(todo, options), load_id)
 
     staged: dict[str, DataFrame] = {}
