@@ -35,6 +35,6 @@
   UNION ALL
   SELECT 'sensor_voltage', (SELECT count(*) FROM sensor_voltage) + (SELECT count(*) FROM typed_rows)
   UNION ALL
-  SELECT 'rejects', (SELECT count(*) FROM verdicts WHERE reason IS NOT NULL)
+  SELECT 'rejects', (SELECT count(*) FROM acceptance WHERE reason IS NOT NULL)
 )
 SELECT table_name, CAST(n AS BIGINT) AS rows_once, CAST(n AS BIGINT) AS rows_twice FROM counts

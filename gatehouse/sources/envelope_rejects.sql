@@ -1,2 +1,2 @@
 -- Every refused delivery with the first check it failed.
-SELECT delivery_id, reason FROM verdicts WHERE reason IS NOT NULL
+SELECT delivery_id, reason FROM acceptance WHERE reason IS NOT NULL

@@ -55,7 +55,7 @@ message_failures AS (
   WHERE networkID = '58947'
   GROUP BY delivery_id
 ),
-verdicts AS (
+acceptance AS (
   SELECT b.delivery_id,
          CASE WHEN b.body IS NULL THEN 'body is null'
               WHEN trim(b.body) = '' THEN 'body is blank'
@@ -74,15 +74,15 @@ verdicts AS (
   FROM body_shapes b LEFT JOIN message_failures f ON b.delivery_id = f.delivery_id
 ),
 accepted_messages AS (
-  SELECT m.* FROM message_fields m JOIN verdicts v ON m.delivery_id = v.delivery_id WHERE v.reason IS NULL
+  SELECT m.* FROM message_fields m JOIN acceptance v ON m.delivery_id = v.delivery_id WHERE v.reason IS NULL
 ),
 accepted_gateway_items AS (
   SELECT b.delivery_id, 0 AS gw_pos, json_extract(b.j, '$.gatewayMessage') AS g, true AS is_object
-  FROM body_shapes b JOIN verdicts v ON b.delivery_id = v.delivery_id
+  FROM body_shapes b JOIN acceptance v ON b.delivery_id = v.delivery_id
   WHERE v.reason IS NULL AND b.gateway_type = 'OBJECT'
   UNION ALL
   SELECT b.delivery_id, CAST(t.ord - 1 AS INTEGER), t.g, false
-  FROM body_shapes b JOIN verdicts v ON b.delivery_id = v.delivery_id,
+  FROM body_shapes b JOIN acceptance v ON b.delivery_id = v.delivery_id,
        unnest(CAST(json_extract(b.j, '$.gatewayMessage') AS JSON[])) WITH ORDINALITY AS t(g, ord)
   WHERE v.reason IS NULL AND b.gateway_type = 'ARRAY'
 ),

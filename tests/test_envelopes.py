@@ -24,6 +24,7 @@ def _reasons(spark, bodies):
 
 
 def test_rejection_reasons(spark):
+    # Made up for the test, including the deliberately broken bodies.
     bodies = [
         body([message()]),                                   # 1 good
         None,                                                # 2 null

@@ -12,6 +12,7 @@ from gatehouse.plans.warehouse import Warehouse
 from gatehouse.sources import archive, csv as csv_io
 from tests.helpers import body, deliveries, message
 
+# Made-up awkward texts for the round trips.
 ODD_TEXTS = ["", " outer spaces ", "a, comma", 'a "quote"', "µg/m^3 – ünïcode", "multi\nline", None, "back\\slash"]
 
 
@@ -39,6 +40,7 @@ def test_per_sensor_export_replaces_only_exported_sensors(spark, scratch):
 
 
 def test_archive_round_trip_and_replay(spark, scratch):
+    # Made-up bodies, one deliberately truncated.
     bodies = [body([message(sensorName="Tem – µ \"x\"")]), None, "", '{"truncated": ', body([message()])]
     src = deliveries(spark, bodies)
     path = f"{scratch}/archive"
