@@ -126,25 +126,33 @@ def pattern_lookup(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     incoming: kind, incoming.  stored: kind, stored_id, stored_name.
     '%' is any run of characters, '_' one character, all else literal; case is
-    ignored and the whole name must match.  Instead of testing every pair, each
-    pattern is joined only to stored names that begin with its literal prefix
-    (the text before its first wildcard): stored names are expanded once per
-    distinct prefix length in use and the join is an equi-join on
-    (kind, prefix length, prefix).
+    ignored and the whole name must match.  No pair of names is enumerated:
+
+    * a name without wildcards matches by an equi-join on (kind, lower name);
+    * a name with wildcards is joined only to stored names that begin with its
+      literal prefix (the text before its first wildcard).  Stored names are
+      expanded once per distinct prefix length that such names use, and the
+      join is an equi-join on (kind, prefix length, prefix), then the pattern
+      is tested on the candidates.
     """
-    pats = incoming.select(
+    has_wildcard = F.col("incoming").contains("%") | F.col("incoming").contains("_")
+    plain = incoming.where(~has_wildcard).withColumn("name_key", F.lower("incoming"))
+    exact = plain.join(stored.withColumn("name_key", F.lower("stored_name")), ["kind", "name_key"], "inner")
+
+    pats = incoming.where(has_wildcard).select(
         "kind", "incoming",
         F.lower(F.regexp_extract(F.col("incoming"), r"^[^%_]*", 0)).alias("prefix"),
     ).withColumn("plen", F.length("prefix"))
+    # Distinct prefix lengths are bounded by the longest name: a tiny broadcast.
     lengths = pats.select("plen").distinct()
     expanded = stored.join(F.broadcast(lengths), F.length("stored_name") >= F.col("plen"), "inner").select(
         "kind", "stored_id", "stored_name", "plen",
         F.lower(F.col("stored_name").substr(F.lit(1), F.col("plen"))).alias("prefix"),
     )
     candidates = pats.join(expanded, ["kind", "plen", "prefix"], "inner")
-    regex = like_regex(F.col("incoming"))
-    return candidates.where(F.regexp_like(F.col("stored_name"), regex)).select(
-        "kind", "incoming", "stored_id", "stored_name")
+    wild = candidates.where(F.regexp_like(F.col("stored_name"), like_regex(F.col("incoming"))))
+    cols = ["kind", "incoming", "stored_id", "stored_name"]
+    return exact.select(*cols).unionByName(wild.select(*cols))
 
 
 def like_regex(pattern):

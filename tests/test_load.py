@@ -150,3 +150,19 @@ def test_shuffle_paths_give_the_same_load(spark, scratch, small_dir):
     ids = ["readingID", "sensorID", "dataTypeID", "plotLabelID"]
     assert _rows(a.warehouse.of_load("measurement_log", "l1"), ids) == \
         _rows(b.warehouse.of_load("measurement_log", "l1"), ids)
+
+
+def test_pattern_lookup(spark):
+    from gatehouse.operators.dimensions import pattern_lookup
+
+    incoming = spark.createDataFrame(
+        [("plot_label", "HeatIndex_Celsius"), ("plot_label", "Celsius"), ("plot_label", "%Point"),
+         ("plot_label", "a[b]"), ("sensor", "T_m%"), ("sensor", "lux")], "kind string, incoming string")
+    stored = spark.createDataFrame(
+        [("plot_label", "1", "HeatIndex-Celsius"), ("plot_label", "2", "HeatIndex_Celsius"),
+         ("plot_label", "3", "CELSIUS"), ("plot_label", "4", "DewPoint"), ("plot_label", "5", "a[b]"),
+         ("plot_label", "6", "ab"), ("sensor", "7", "Tem - A"), ("sensor", "8", "Tm"), ("sensor", "9", "LUX"),
+         ("plot_label", "10", "lux")], "kind string, stored_id string, stored_name string")
+    got = sorted((r.incoming, r.stored_id) for r in pattern_lookup(incoming, stored).collect())
+    assert got == [("%Point", "4"), ("Celsius", "3"), ("HeatIndex_Celsius", "1"), ("HeatIndex_Celsius", "2"),
+                   ("T_m%", "7"), ("a[b]", "5"), ("lux", "9")]
