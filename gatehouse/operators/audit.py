@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import parse_datetime
+from gatehouse.operators.ranking import row_number_in_groups
 from gatehouse.sources.envelopes import accepted, gateway_is_object, gateway_list
 
 
@@ -36,18 +37,21 @@ def message_lateness(parsed: DataFrame, network: str) -> DataFrame:
         F.timestamp_diff("SECOND", msg_date, F.col("gateway_date")).alias("lag_seconds"))
 
 
-def resent_bodies(deliveries: DataFrame) -> DataFrame:
+def resent_bodies(deliveries: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Deliveries whose body repeats an earlier one, byte for byte.
 
     Bodies are compared through a SHA-256 digest and their length, so the
     shuffle moves 40 bytes per delivery instead of the body text.  The first of
-    a group is the earliest received_at, then the smallest delivery_id.
+    a group is the earliest received_at, then the smallest delivery_id.  A body
+    re-sent very many times is numbered across many tasks (operators.ranking).
     """
     digests = deliveries.where(F.col("body").isNotNull() & (F.trim(F.col("body")) != "")).select(
         "delivery_id", "received_at",
         F.sha2(F.col("body"), 256).alias("_digest"), F.length("body").alias("_len"))
-    w = Window.partitionBy("_digest", "_len").orderBy("received_at", "delivery_id")
-    ranked = digests.select("delivery_id", F.first("delivery_id").over(w).alias("first_delivery_id"),
-                            (F.row_number().over(w) - 1).alias("copy_no"))
-    return ranked.where(F.col("copy_no") > 0).select(
-        "delivery_id", "first_delivery_id", F.col("copy_no").cast("int").alias("copy_no"))
+    ranked = row_number_in_groups(digests, [F.col("_digest"), F.col("_len")], ["received_at", "delivery_id"],
+                                  "copy_no", hot_rows=hot_rows)
+    firsts = ranked.where(F.col("copy_no") == 1).select(
+        "_digest", "_len", F.col("delivery_id").alias("first_delivery_id"))
+    later = ranked.where(F.col("copy_no") > 1)
+    return later.join(firsts, ["_digest", "_len"], "inner").select(
+        "delivery_id", "first_delivery_id", (F.col("copy_no") - 1).cast("int").alias("copy_no"))

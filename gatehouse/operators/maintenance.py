@@ -7,10 +7,11 @@ place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import lookup_join, small_side
+from gatehouse.operators.ranking import row_number_in_groups
 from gatehouse.schemas import READING_KEY, STATUS_TABLES, WAREHOUSE
 
 READING_COLUMNS = WAREHOUSE["readings"].fieldNames()
@@ -27,31 +28,40 @@ def duplicate_key() -> list[Column]:
     return exact + texts
 
 
-def rank_duplicates(readings: DataFrame) -> DataFrame:
+def rank_duplicates(readings: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """Readings with rownum: 1, 2, ... by readingID within each duplicate group.
 
-    The shuffle is on the whole duplicate key, which includes the message GUID,
-    so groups are a message's copies and a hot sensor spreads over all tasks.
+    The grouping key includes the message GUID, so groups are normally a
+    message's copies; a group of copies holding a large share of all rows is
+    numbered across many tasks (see operators.ranking).
     """
-    w = Window.partitionBy(*duplicate_key()).orderBy("readingID")
-    return readings.select(*READING_COLUMNS, F.row_number().over(w).alias("rownum"))
+    return row_number_in_groups(readings.select(*READING_COLUMNS), duplicate_key(), ["readingID"], "rownum",
+                                hot_rows=hot_rows)
 
 
 def surviving_readings(readings: DataFrame) -> DataFrame:
-    """One reading per duplicate group: the one with the smallest readingID."""
-    return rank_duplicates(readings).where(F.col("rownum") == 1).drop("rownum")
+    """One reading per duplicate group: the one with the smallest readingID, as stored.
+
+    An aggregation, not a window: each task reduces its share of a group to
+    one candidate before the shuffle, so a huge group of copies costs one row
+    per task.
+    """
+    best = F.min_by(F.struct(*[F.col(c) for c in READING_COLUMNS]), F.col("readingID"))
+    return readings.groupBy(*duplicate_key()).agg(best.alias("_r")).select("_r.*")
 
 
-def duplicate_readings(readings: DataFrame) -> DataFrame:
+def duplicate_readings(readings: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
     """The readings the clean-up deletes, with their rank in their group."""
-    return rank_duplicates(readings).where(F.col("rownum") > 1)
+    return rank_duplicates(readings, hot_rows).where(F.col("rownum") > 1)
 
 
-def deleted_reading_keys(ranked: DataFrame) -> DataFrame:
-    """Keys of deleted readings that no surviving reading shares."""
-    gone = ranked.where(F.col("rownum") > 1).select(*READING_KEY).distinct()
-    kept = ranked.where(F.col("rownum") == 1).select(*READING_KEY)
-    return gone.join(kept, READING_KEY, "left_anti")
+def deleted_reading_keys(readings: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Keys of deleted readings that no surviving reading shares.
+
+    Every key of a reading that is not a survivor's key belongs only to
+    deleted readings, so this is a distinct-then-anti-join on keys: no ranking.
+    """
+    return readings.select(*READING_KEY).distinct().join(survivors.select(*READING_KEY), READING_KEY, "left_anti")
 
 
 def without_keys(status: DataFrame, keys: DataFrame) -> DataFrame:
@@ -215,17 +225,24 @@ def purge_network(tables: dict[str, DataFrame], network: int, max_broadcast_rows
     return out
 
 
-def case_variant_sensors(sensors: DataFrame) -> DataFrame:
+def case_variant_sensors(sensors: DataFrame, *, max_broadcast_rows: int = 2_000_000,
+                         salt_buckets: int = 16) -> DataFrame:
     """Sensors registered twice under names equal up to case and outer spaces.
 
-    One row per extra member, mapped to the survivor (smallest sensorID).
+    One row per extra member, mapped to the survivor (smallest sensorID).  The
+    survivor of each name group comes from an aggregation with partial
+    results, then is looked up by every member, so even a name shared by a
+    large share of all sensors is spread over many tasks.
     """
     named = sensors.where(F.col("sensorName").isNotNull()).select(
         "sensorID", "sensorName", F.lower(F.trim(F.col("sensorName"))).alias("_g"))
-    w = Window.partitionBy("_g")
-    first = F.min_by(F.struct("sensorID", "sensorName"), F.col("sensorID")).over(w)
-    ranked = named.select("sensorID", "sensorName", first.alias("_s"), F.count(F.lit(1)).over(w).alias("_n"))
-    return ranked.where((F.col("_n") > 1) & (F.col("sensorID") != F.col("_s.sensorID"))).select(
+    groups = (named.groupBy("_g")
+              .agg(F.min_by(F.struct("sensorID", "sensorName"), F.col("sensorID")).alias("_s"),
+                   F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).drop("_n"))
+    members = lookup_join(named, groups, "_g", "inner", max_broadcast_rows=max_broadcast_rows,
+                          salt_buckets=salt_buckets, salt_columns=["sensorID"])
+    return members.where(F.col("sensorID") != F.col("_s.sensorID")).select(
         F.col("sensorID").alias("old_sensorID"), F.col("_s.sensorID").alias("new_sensorID"),
         F.col("sensorName").alias("old_name"), F.col("_s.sensorName").alias("new_name"))
 

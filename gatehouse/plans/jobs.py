@@ -292,9 +292,9 @@ def _dedup_cascade(spark: SparkSession, tables: dict[str, DataFrame], job: str)
     """Write readings without duplicates and status tables without their rows."""
     run = new_run_dir(spark, job)
     out = Warehouse(spark, f"{run}/deduplicated")
-    ranked = out.stage("ranked", maintenance.rank_duplicates(tables["readings"]), "rewrite")
-    gone = small_side(maintenance.deleted_reading_keys(ranked), 2_000_000)
-    new_tables = {"readings": ranked.where(F.col("rownum") == 1).drop("rownum")}
+    survivors = out.stage("survivors", maintenance.surviving_readings(tables["readings"]), "rewrite")
+    gone = small_side(maintenance.deleted_reading_keys(tables["readings"], survivors), 2_000_000)
+    new_tables = {"readings": survivors}
     for t in STATUS_TABLES:
         new_tables[t] = maintenance.without_keys(tables[t], gone)
     out.write_tables(new_tables)

@@ -86,5 +86,6 @@ def test_gateway_count_check_and_lateness(spark):
 def test_resent_bodies(spark):
     b = body([message()])
     bodies = [b, b, body([message(rawData="1")]), b + " ", None, "", b]
-    out = audit.resent_bodies(deliveries(spark, bodies)).orderBy("delivery_id").collect()
-    assert [(r.delivery_id, r.first_delivery_id, r.copy_no) for r in out] == [(2, 1, 1), (7, 1, 2)]
+    for hot_rows in [1_000_000, 1]:
+        out = audit.resent_bodies(deliveries(spark, bodies), hot_rows).orderBy("delivery_id").collect()
+        assert [(r.delivery_id, r.first_delivery_id, r.copy_no) for r in out] == [(2, 1, 1), (7, 1, 2)]

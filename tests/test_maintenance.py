@@ -42,9 +42,19 @@ def test_delete_and_list_partition_the_input(spark):
 
 
 def test_deleted_keys_spare_keys_of_survivors(spark):
-    ranked = maintenance.rank_duplicates(_sample(spark))
-    gone = {(r.readingID, r.dataMessageGUID) for r in maintenance.deleted_reading_keys(ranked).collect()}
-    assert gone == {("r2", "g1"), ("r3", "g1"), ("r5", "g1")}
+    df = _sample(spark)
+    gone = maintenance.deleted_reading_keys(df, maintenance.surviving_readings(df))
+    assert {(r.readingID, r.dataMessageGUID) for r in gone.collect()} == {("r2", "g1"), ("r3", "g1"), ("r5", "g1")}
+
+
+def test_hot_groups_rank_like_the_window(spark):
+    """A group of copies holding most rows is ranked across tasks, with the window's numbers."""
+    rows = [_r(f"r{i:05d}") for i in range(3000)] + [_r(f"x{i}", guid=f"g{i % 7}") for i in range(40)]
+    rows += [_r("r00007")]  # an exact copy inside the hot group
+    df = _readings(spark, rows).repartition(5)
+    want = sorted(map(tuple, maintenance.rank_duplicates(df, hot_rows=10**9).collect()))
+    for threshold in [100, 1]:
+        assert sorted(map(tuple, maintenance.rank_duplicates(df, hot_rows=threshold).collect())) == want
 
 
 def test_estimate_is_close(spark):
