@@ -3,10 +3,11 @@ and the gaps in its reporting."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import lookup_join
+from gatehouse.operators.ranking import row_number_in_groups
 from gatehouse.schemas import READING_KEY
 
 
@@ -35,26 +36,20 @@ def latest_sensor_health(status_report: DataFrame, sensors: DataFrame, *, max_br
         F.col("l.pendingChange").alias("pendingChange"))
 
 
-def reporting_gaps(readings: DataFrame, min_gap_seconds: int = 1800) -> DataFrame:
+def reporting_gaps(readings: DataFrame, min_gap_seconds: int = 1800, hot_rows: int = 1_000_000) -> DataFrame:
     """Pauses longer than `min_gap_seconds` between consecutive reports of a sensor.
 
-    Reports are the distinct (sensorID, messageDate) pairs.  Gaps inside a day
-    come from a window partitioned by (sensor, day), so a hot sensor is split
-    into one partition per day; gaps that cross midnight come from a second,
-    small window over one row per (sensor, day) holding its first and last report.
+    Reports are the distinct (sensorID, messageDate) pairs.  Each sensor's
+    reports are numbered in time order with the skew-safe row number (a sensor
+    sending a third of all reports is numbered across many tasks), then report
+    n is paired with report n + 1 by an equi-join on (sensor, n), a key that is
+    unique per row.
     """
     reports = (readings.where(F.col("sensorID").isNotNull() & F.col("messageDate").isNotNull())
-               .select("sensorID", "messageDate").distinct()
-               .withColumn("day", F.to_date("messageDate")))
-    w_day = Window.partitionBy("sensorID", "day").orderBy("messageDate")
-    within = reports.select("sensorID", F.lag("messageDate").over(w_day).alias("gap_start"),
-                            F.col("messageDate").alias("gap_end"))
-    days = reports.groupBy("sensorID", "day").agg(F.min("messageDate").alias("first"),
-                                                  F.max("messageDate").alias("last"))
-    w_sensor = Window.partitionBy("sensorID").orderBy("day")
-    across = days.select("sensorID", F.lag("last").over(w_sensor).alias("gap_start"),
-                         F.col("first").alias("gap_end"))
-    gaps = within.unionByName(across).where(F.col("gap_start").isNotNull())
+               .select("sensorID", "messageDate").distinct())
+    numbered = row_number_in_groups(reports, [F.col("sensorID")], ["messageDate"], "_n", hot_rows=hot_rows)
+    previous = numbered.select("sensorID", (F.col("_n") + 1).alias("_n"), F.col("messageDate").alias("gap_start"))
+    gaps = numbered.join(previous, ["sensorID", "_n"], "inner").select(
+        "sensorID", "gap_start", F.col("messageDate").alias("gap_end"))
     gaps = gaps.withColumn("gap_seconds", F.timestamp_diff("SECOND", F.col("gap_start"), F.col("gap_end")))
-    return gaps.where(F.col("gap_seconds") > F.lit(min_gap_seconds)).select(
-        "sensorID", "gap_start", "gap_end", "gap_seconds")
+    return gaps.where(F.col("gap_seconds") > F.lit(min_gap_seconds))

@@ -28,16 +28,20 @@ def lookup_join(
 
     A lookup of checked size is broadcast, so the facts never shuffle.  A larger
     one is joined by a shuffle in which each fact row takes a salt from a hash
-    of `salt_columns` and the lookup is replicated once per salt value: a key
-    that holds a third of all facts is spread over `salt_buckets` tasks instead
-    of landing in one.  The result is the same either way.  `known_small`
+    of `salt_columns` and its position, and the lookup is replicated once per
+    salt value: a key that holds a third of all facts is spread over
+    `salt_buckets` tasks instead of landing in one.  (Joins of two large
+    tables leave skew to adaptive execution, which splits only the skewed
+    partitions instead of replicating a large side.)  The result is the same either way.  `known_small`
     passes a size bound the caller has already proven, saving the check.
     """
     small = has_at_most(lookup, max_broadcast_rows) if known_small is None else known_small
     if small:
         return facts.join(F.broadcast(lookup), key, how)
-    salted_facts = facts.withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(salt_buckets)).cast("int"))
+    # The row's position takes part in the salt, so even identical rows (a group
+    # of exact copies) are spread over the buckets.
+    salt = F.xxhash64(*[F.col(c) for c in salt_columns], F.monotonically_increasing_id())
+    salted_facts = facts.withColumn("_salt", F.pmod(salt, F.lit(salt_buckets)).cast("int"))
     salted_lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
     return salted_facts.join(salted_lookup, [key, "_salt"], how).drop("_salt")
 

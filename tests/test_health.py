@@ -24,8 +24,9 @@ def _readings(n=400, seed=7):
 
 def test_reporting_gaps_match_brute_force(spark):
     rows = _readings()
-    got = sorted(tuple(r) for r in health.reporting_gaps(
-        spark.createDataFrame(rows, WAREHOUSE["readings"]), 1800).collect())
+    df = spark.createDataFrame(rows, WAREHOUSE["readings"])
+    got = sorted(tuple(r) for r in health.reporting_gaps(df, 1800).collect())
+    assert sorted(tuple(r) for r in health.reporting_gaps(df, 1800, hot_rows=5).collect()) == got
     want = []
     for sensor in {r[2] for r in rows if r[2] is not None}:
         dates = sorted({r[5] for r in rows if r[2] == sensor})
