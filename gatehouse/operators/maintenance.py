@@ -15,6 +15,9 @@ from gatehouse.operators.ranking import row_number_in_groups
 from gatehouse.schemas import READING_KEY, STATUS_TABLES, WAREHOUSE
 
 READING_COLUMNS = WAREHOUSE["readings"].fieldNames()
+# Order inside a duplicate group: readingID, then the other columns, so the
+# survivor and the ranks agree even on rows that share a readingID.
+TIE_ORDER = ["readingID", *[c for c in READING_COLUMNS if c != "readingID"]]
 
 
 def duplicate_key() -> list[Column]:
@@ -35,7 +38,7 @@ def rank_duplicates(readings: DataFrame, hot_rows: int = 1_000_000) -> DataFrame
     message's copies; a group of copies holding a large share of all rows is
     numbered across many tasks (see operators.ranking).
     """
-    return row_number_in_groups(readings.select(*READING_COLUMNS), duplicate_key(), ["readingID"], "rownum",
+    return row_number_in_groups(readings.select(*READING_COLUMNS), duplicate_key(), TIE_ORDER, "rownum",
                                 hot_rows=hot_rows)
 
 
@@ -46,8 +49,8 @@ def surviving_readings(readings: DataFrame) -> DataFrame:
     one candidate before the shuffle, so a huge group of copies costs one row
     per task.
     """
-    best = F.min_by(F.struct(*[F.col(c) for c in READING_COLUMNS]), F.col("readingID"))
-    return readings.groupBy(*duplicate_key()).agg(best.alias("_r")).select("_r.*")
+    best = F.min(F.struct(*[F.col(c) for c in TIE_ORDER]))
+    return readings.groupBy(*duplicate_key()).agg(best.alias("_r")).select(*[F.col(f"_r.{c}") for c in READING_COLUMNS])
 
 
 def duplicate_readings(readings: DataFrame, hot_rows: int = 1_000_000) -> DataFrame:
