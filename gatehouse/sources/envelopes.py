@@ -16,7 +16,7 @@ from gatehouse.functions.columns import is_uuid, not_int, not_number, parse_date
 from gatehouse.operators.clean import aq_fires, aq_raw_too_short, trimmed_raw
 from gatehouse.options import LoadOptions
 from gatehouse.schemas import (
-    CORRUPT_COLUMN, ENVELOPE_STRUCT, GATEWAY_FIELDS, GATEWAY_STRUCT, PACKED_FIELDS, SENSOR_FIELDS,
+    CORRUPT_COLUMN, ENVELOPE_STRUCT, GATEWAY_FIELDS, GATEWAY_STRUCT, PACKED_FIELDS, SENSOR_FIELDS, SENSOR_STRUCT,
 )
 
 GATEWAY_LIST = T.ArrayType(GATEWAY_STRUCT)
@@ -61,20 +61,19 @@ def _message_checks(options: LoadOptions) -> list[tuple[str, callable]]:
 def rejection_reason(options: LoadOptions) -> Column:
     """Why a parsed delivery must be refused whole; null when it is accepted.
 
-    Expects columns body, env (the parsed envelope) and messages.
+    Expects columns body, env (the typed parse), loose (the element-wise parse
+    of bodies the typed parse could not read) and messages.
     """
-    body, env = F.col("body"), F.col("env")
-    # Second, shallow parse only for bodies the full parse could not read.
-    shallow = F.from_json(body, "gatewayMessage string, sensorMessages string")
+    body, env, loose = F.col("body"), F.col("env"), F.col("loose")
+    corrupt = env[CORRUPT_COLUMN].isNotNull()
     reason = (
         F.when(body.isNull(), F.lit("body is null"))
         .when(F.trim(body) == "", F.lit("body is blank"))
-        .when(env[CORRUPT_COLUMN].isNotNull()
-              & shallow["sensorMessages"].isNotNull()
-              & ~F.ltrim(shallow["sensorMessages"]).startswith("["),
+        .when(corrupt & loose["sensorMessages"].isNotNull()
+              & ~F.ltrim(loose["sensorMessages"]).startswith("["),
               F.lit("sensorMessages is not an array"))
-        .when(env.isNull() | env[CORRUPT_COLUMN].isNotNull(), F.lit("body is not a JSON object"))
-        .when(env["gatewayMessage"].isNull(), F.lit("gatewayMessage is missing"))
+        .when(env.isNull() | (corrupt & F.col("messages").isNull()), F.lit("body is not a JSON object"))
+        .when(F.col("gateway_json").isNull(), F.lit("gatewayMessage is missing"))
         .when(F.col("messages").isNull(), F.lit("sensorMessages is missing or not an array"))
     )
     for text, check in _message_checks(options):
@@ -97,18 +96,27 @@ def parse_deliveries(deliveries: DataFrame, options: LoadOptions) -> DataFrame:
 
     Returns delivery_id, received_at, reject_reason (null when accepted),
     gateway_json (the gatewayMessage text) and messages (array of the sixteen
-    sensor fields as text).
+    sensor fields as text).  Bodies are parsed once with the typed schema; only
+    the rare body that parse cannot read (say, a message list holding a bare
+    string) is parsed again element by element.
     """
     env = F.from_json("body", ENVELOPE_STRUCT, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
     parsed = deliveries.select("delivery_id", "received_at", "body", env.alias("env"))
+    corrupt = F.col("env")[CORRUPT_COLUMN].isNotNull()
+    loose = F.when(corrupt, F.from_json("body", "gatewayMessage string, sensorMessages string"))
+    parsed = parsed.withColumn("loose", loose)
+    loose_list = F.from_json(F.col("loose")["sensorMessages"], "array<string>")
     parsed = parsed.select(
-        "delivery_id", "received_at", "body", "env",
-        F.when(F.col("env")[CORRUPT_COLUMN].isNull(), F.col("env")["sensorMessages"]).alias("messages"),
+        "delivery_id", "received_at", "body", "env", "loose",
+        F.when(~corrupt, F.col("env")["sensorMessages"])
+        .otherwise(F.transform(loose_list, lambda m: F.from_json(m, SENSOR_STRUCT))).alias("messages"),
+        F.when(~corrupt, F.col("env")["gatewayMessage"]).otherwise(F.col("loose")["gatewayMessage"])
+        .alias("gateway_json"),
     )
     return parsed.select(
         "delivery_id", "received_at",
         rejection_reason(options).alias("reject_reason"),
-        F.col("env")["gatewayMessage"].alias("gateway_json"),
+        "gateway_json",
         "messages",
     )
 
@@ -131,8 +139,14 @@ def sensor_message_rows(parsed: DataFrame) -> DataFrame:
 
 
 def gateway_list() -> Column:
-    """The gateway header as a list: an object gives one item, a list its items."""
-    return F.from_json(F.col("gateway_json"), GATEWAY_LIST)
+    """The gateway header as a list: an object gives one item, a list its items.
+
+    List items are parsed one by one, so an item that is not an object gives a
+    row of nulls instead of voiding the whole list.
+    """
+    text = F.col("gateway_json")
+    items = F.transform(F.from_json(text, "array<string>"), lambda g: F.from_json(g, GATEWAY_STRUCT))
+    return F.when(F.ltrim(text).startswith("["), items).otherwise(F.from_json(text, GATEWAY_LIST))
 
 
 def gateway_is_object() -> Column:

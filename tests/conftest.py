@@ -23,7 +23,8 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "2")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.driver.memory", "4g"))
+               .config("spark.driver.memory", "4g")
+               .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="gatehouse-tests-warehouse-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):

@@ -89,3 +89,15 @@ def test_resent_bodies(spark):
     for hot_rows in [1_000_000, 1]:
         out = audit.resent_bodies(deliveries(spark, bodies), hot_rows).orderBy("delivery_id").collect()
         assert [(r.delivery_id, r.first_delivery_id, r.copy_no) for r in out] == [(2, 1, 1), (7, 1, 2)]
+
+
+def test_odd_list_items_do_not_void_a_delivery(spark):
+    # Made-up bodies whose lists hold a bare string next to real items.
+    raw = [json.dumps({"gatewayMessage": [gateway(), "x"], "sensorMessages": ["junk", message()]}),
+           json.dumps({"gatewayMessage": gateway(), "sensorMessages": ["junk", message(dataMessageGUID="bad")]})]
+    parsed = parse_deliveries(deliveries(spark, raw), LoadOptions())
+    assert {r.delivery_id for r in rejects(parsed).collect()} == {2}
+    rows = sensor_message_rows(parsed).orderBy("msg_pos").collect()
+    assert [(r.msg_pos, r.sensorID) for r in rows] == [(0, None), (1, "1000001")]
+    gws = gateway_rows(parsed).orderBy("gw_pos").collect()
+    assert [(g.gw_pos, g.gatewayID) for g in gws] == [(0, "7100001"), (1, None)]
