@@ -1,9 +1,11 @@
 """Continuous count of logon attempts from unlisted addresses.
 
 Each micro-batch classifies its events against the allow-list and writes its
-per-address counts as the batch's own partition of a delta table; a retried
-batch overwrites its partition, so no event is counted twice.  The current
-attempts table is the prior table merged with all deltas.
+per-address counts as its own partition of a delta table, named after the
+stream's checkpoint and the batch id.  A retried batch overwrites its own
+partition, so no event is counted twice, and a stream started on a new
+checkpoint never overwrites the deltas of earlier ones.  The current attempts
+table is the prior table merged with all deltas.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatehouse.operators.access import allowlist_status, merge_attempts, unlisted_counts
 from gatehouse.sources.tables import path_exists
+from gatehouse.streaming.ingest import stream_load_prefix
 
 LOGON_EVENTS = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -25,7 +28,7 @@ LOGON_EVENTS = T.StructType([
 DELTA_SCHEMA = T.StructType([
     T.StructField("IPAddress", T.StringType()),
     T.StructField("Attempts", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("batch", T.StringType()),
 ])
 
 
@@ -48,11 +51,13 @@ def attempt_counter_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     events = reader.parquet(source_dir)
 
+    prefix = stream_load_prefix("attempts", checkpoint)
+
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         counts = unlisted_counts(allowlist_status(batch, allowlist))
-        (counts.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (counts.withColumn("batch", F.lit(f"{prefix}-{batch_id:010d}"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(delta_dir))
+         .partitionBy("batch").parquet(delta_dir))
 
     writer = events.writeStream.foreachBatch(count_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -63,5 +68,5 @@ def current_attempts(spark: SparkSession, prior: DataFrame, delta_dir: str) -> D
     """The attempts table: prior counts plus every counted micro-batch."""
     if not path_exists(spark, delta_dir):
         return merge_attempts(prior, prior.limit(0))
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(delta_dir).drop("batch_id")
+    deltas = spark.read.schema(DELTA_SCHEMA).parquet(delta_dir).drop("batch")
     return merge_attempts(prior, deltas)

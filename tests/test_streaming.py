@@ -64,3 +64,32 @@ def test_attempt_stream_equals_merge(spark, scratch):
     want = {r.IPAddress: r.Attempts for r in access.merge_attempts(
         prior, access.unlisted_counts(access.allowlist_status(events, allow))).collect()}
     assert got == want == {"9.9.9.9": 4, "8.8.8.8": 1, None: 1}
+
+
+def test_new_checkpoint_never_overwrites_earlier_loads(spark, scratch):
+    src = deliveries(spark, _bodies())
+    first, second = f"{scratch}/first", f"{scratch}/second"
+    src.where(F.col("delivery_id") <= 2).coalesce(1).write.parquet(first)
+    src.where(F.col("delivery_id") > 2).coalesce(1).write.parquet(second)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    envelope_stream(spark, first, wh, f"{scratch}/ckpt-a").awaitTermination()
+    before = wh.table("readings").count()
+    # A second stream with its own checkpoint: its batch ids start at 0 again.
+    envelope_stream(spark, second, wh, f"{scratch}/ckpt-b").awaitTermination()
+    batch = load_deliveries(spark, Warehouse(spark, f"{scratch}/batch"), src, "l1", LoadOptions())
+    assert before > 0
+    assert wh.table("readings").count() == batch.warehouse.table("readings").count()
+
+
+def test_attempt_streams_on_new_checkpoints_add_up(spark, scratch):
+    rows = [(i, datetime(2026, 2, 2, 0, 0, i), "9.9.9.9") for i in range(6)]
+    events = spark.createDataFrame(rows, "event_id long, event_time timestamp_ntz, event string")
+    events.where("event_id < 2").coalesce(1).write.parquet(f"{scratch}/a")
+    events.where("event_id >= 2").coalesce(1).write.parquet(f"{scratch}/b")
+    allow = spark.createDataFrame([], "ipAddress string, ipID string, ipName string, ipDescription string")
+    prior = spark.createDataFrame([], "IPAddress string, Attempts long")
+    for part in ["a", "b"]:
+        attempt_counter_stream(spark, f"{scratch}/{part}", allow, f"{scratch}/deltas",
+                               f"{scratch}/ckpt-{part}").awaitTermination()
+    assert {r.IPAddress: r.Attempts for r in current_attempts(spark, prior, f"{scratch}/deltas").collect()} == \
+        {"9.9.9.9": 6}
