@@ -86,7 +86,11 @@ def load_deliveries(
     options: LoadOptions = LoadOptions(),
     csv_dir: str | None = None,
 ) -> LoadResult:
-    """Load landed deliveries (delivery_id, received_at, body) into `warehouse`."""
+    """Load landed deliveries (delivery_id, received_at, body) into `warehouse`.
+
+    `load_id` names this load's partitions.  Give each batch its own id; running
+    again with the same id is a retry and replaces that load's partial output.
+    """
     todo = unprocessed(warehouse, deliveries.select("delivery_id", "received_at", "body"), options)
     parallelism = spark.sparkContext.defaultParallelism
     if todo.rdd.getNumPartitions() < parallelism:
