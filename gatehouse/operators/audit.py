@@ -55,3 +55,22 @@ def resent_bodies(deliveries: DataFrame, hot_rows: int = 1_000_000) -> DataFrame
     later = ranked.where(F.col("copy_no") > 1)
     return later.join(firsts, ["_digest", "_len"], "inner").select(
         "delivery_id", "first_delivery_id", (F.col("copy_no") - 1).cast("int").alias("copy_no"))
+
+
+def gateway_daily_traffic(parsed: DataFrame) -> DataFrame:
+    """Per gateway and day of arrival: deliveries, refused deliveries, messages carried.
+
+    The gateway is the first gateway item's gatewayID (null when the body has
+    none or cannot be read); messages count the sensor messages of accepted
+    deliveries.  One aggregation with partial counts, so a gateway sending a
+    third of all bodies costs one partial row per task.
+    """
+    rejected = F.col("reject_reason").isNotNull()
+    return (parsed
+            .select(F.get(gateway_list(), 0)["gatewayID"].alias("gatewayID"),
+                    F.to_date("received_at").alias("day"), rejected.alias("_rejected"),
+                    F.when(~rejected, F.size("messages")).alias("_messages"))
+            .groupBy("gatewayID", "day")
+            .agg(F.count(F.lit(1)).alias("deliveries"),
+                 F.count_if(F.col("_rejected")).alias("rejected"),
+                 F.coalesce(F.sum("_messages"), F.lit(0)).cast("long").alias("messages")))

@@ -153,6 +153,11 @@ def resent_body_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.resent_bodies(read_table(spark, data_dir, "deliveries"))
 
 
+def gateway_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries, refusals and messages per gateway and day of arrival."""
+    return audit.gateway_daily_traffic(_parsed(spark, data_dir, _options()))
+
+
 # -- loads --------------------------------------------------------------------------
 
 def envelope_load(spark: SparkSession, data_dir: str) -> DataFrame:

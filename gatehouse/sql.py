@@ -48,6 +48,7 @@ COMPOSED = {
     "surrogate_key_lookup": (LOAD_STEPS, _PLANS / "surrogate_key_lookup.sql"),
     "status_rows_load": (LOAD_STEPS, _PLANS / "status_rows_load.sql"),
     "load_then_dedup_counts": (LOAD_STEPS, _PLANS / "load_then_dedup_counts.sql"),
+    "gateway_daily_traffic": (ENVELOPE_STEPS, _OPERATORS / "gateway_daily_traffic.sql"),
 }
 
 # Query name -> SQL file beside its operator.

@@ -101,3 +101,11 @@ def test_odd_list_items_do_not_void_a_delivery(spark):
     assert [(r.msg_pos, r.sensorID) for r in rows] == [(0, None), (1, "1000001")]
     gws = gateway_rows(parsed).orderBy("gw_pos").collect()
     assert [(g.gw_pos, g.gatewayID) for g in gws] == [(0, "7100001"), (1, None)]
+
+
+def test_gateway_daily_traffic(spark):
+    bodies = [body([message(), message()]), body([message(dataMessageGUID="bad")]), None,
+              json.dumps({"gatewayMessage": [gateway(gatewayID="g2")], "sensorMessages": []})]
+    parsed = parse_deliveries(deliveries(spark, bodies), LoadOptions())
+    got = {(r.gatewayID, r.deliveries, r.rejected, r.messages) for r in audit.gateway_daily_traffic(parsed).collect()}
+    assert got == {("7100001", 2, 1, 2), (None, 1, 1, 0), ("g2", 1, 0, 0)}
