@@ -166,3 +166,32 @@ def test_pattern_lookup(spark):
     got = sorted((r.incoming, r.stored_id) for r in pattern_lookup(incoming, stored).collect())
     assert got == [("%Point", "4"), ("Celsius", "3"), ("HeatIndex_Celsius", "1"), ("HeatIndex_Celsius", "2"),
                    ("T_m%", "7"), ("a[b]", "5"), ("lux", "9")]
+
+
+def test_integrity_clean_after_load_purge_rekey_and_dedup(spark, scratch):
+    from gatehouse.operators import maintenance
+
+    bodies = _bodies() + [_bodies()[0], body([message(sensorName="tem - z01 - south - 1000001 ")])]
+    wh = Warehouse(spark, f"{scratch}/empty")
+    load_deliveries(spark, wh, deliveries(spark, bodies), "l1", LoadOptions())
+    names = ["sensors", "data_types", "plot_labels", "readings", *STATUS_TABLES]
+
+    def violations(tables):
+        return {r.constraint_name: r.violations for r in maintenance.integrity_report(tables).collect()
+                if r.violations}
+
+    tables = {n: wh.table(n) for n in names}
+    assert violations(tables) == {}
+    purged = maintenance.purge_network(tables, 58947)
+    assert violations({**tables, **purged}) == {}
+    mapping = maintenance.case_variant_sensors(tables["sensors"])
+    assert mapping.count() == 1
+    rekeyed = {**tables, "readings": maintenance.rekey_readings(tables["readings"], mapping),
+               "sensors": maintenance.retire_sensors(tables["sensors"], mapping)}
+    assert violations(rekeyed) == {}
+    survivors = maintenance.surviving_readings(tables["readings"])
+    gone = maintenance.deleted_reading_keys(tables["readings"], survivors)
+    deduped = {**tables, "readings": survivors,
+               **{t: maintenance.without_keys(tables[t], gone) for t in STATUS_TABLES}}
+    assert violations(deduped) == {}
+    assert survivors.count() < tables["readings"].count()
