@@ -153,6 +153,17 @@ class Warehouse:
         """Row counts of tables as readers see them, in one job."""
         return row_counts({n: self.table(n) for n in names})
 
+    def snapshot(self, root: str) -> "Warehouse":
+        """Copy every table as readers see it into a new warehouse at `root`, as one load.
+
+        Seed rows and all committed loads become a single committed partition
+        per table, so a warehouse fed by a long-running stream can be folded
+        into one whose readers list one load instead of thousands.  The source
+        is left as it is.
+        """
+        names = [*WAREHOUSE, *INTERNAL]
+        return Warehouse(self.spark, root).write_tables({n: self.table(n) for n in names})
+
     def write_tables(self, tables: dict[str, DataFrame]) -> "Warehouse":
         """Write whole tables (after a delete or re-key) as one committed load of a new warehouse.
 

@@ -195,3 +195,16 @@ def test_integrity_clean_after_load_purge_rekey_and_dedup(spark, scratch):
                **{t: maintenance.without_keys(tables[t], gone) for t in STATUS_TABLES}}
     assert violations(deduped) == {}
     assert survivors.count() < tables["readings"].count()
+
+
+def test_snapshot_keeps_every_table_and_later_loads_continue(spark, scratch):
+    wh, _ = _load_all(spark, scratch, _bodies())
+    snap = wh.snapshot(f"{scratch}/snap")
+    for t in TABLES + ["measurement_log", "_deliveries"]:
+        assert sorted(map(tuple, snap.table(t).collect()), key=str) == sorted(map(tuple, wh.table(t).collect()), key=str)
+    assert snap.committed_loads() == ["rewrite"]
+    # Replaying into the snapshot loads nothing new; a new delivery loads.
+    load_deliveries(spark, snap, deliveries(spark, _bodies()), "l2", LoadOptions())
+    assert snap.table("readings").count() == wh.table("readings").count()
+    load_deliveries(spark, snap, deliveries(spark, _bodies()[:1], start_id=50), "l3", LoadOptions())
+    assert snap.table("readings").count() == wh.table("readings").count() + 3
