@@ -39,10 +39,15 @@ def row_number_in_groups(
     keyed = df.select("*", *[g.alias(c) for g, c in zip(groups, gcols)])
     hot = (keyed.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > hot_rows).select(*gcols))
-    # At most (rows / hot_rows) groups can be hot; the check proves the bound.
-    hot = small_side(hot, max_broadcast_rows)
-
     w = Window.partitionBy(*gcols).orderBy(*order)
+    cols = [*df.columns, out]
+    # At most (rows / hot_rows) groups can be hot; counting them (up to the
+    # broadcast limit) both proves the bound and skips the hot path when none is.
+    n_hot = hot.limit(max_broadcast_rows + 1).count()
+    if n_hot == 0:
+        return keyed.withColumn(out, F.row_number().over(w)).select(*cols)
+    hot = F.broadcast(hot) if n_hot <= max_broadcast_rows else hot
+
     ordinary = keyed.join(hot, gcols, "left_anti").withColumn(out, F.row_number().over(w))
 
     spark = df.sparkSession
@@ -62,5 +67,4 @@ def row_number_in_groups(
     hot_ranked = numbered.withColumn(
         out, (F.col("_before") + F.col("_local") - F.col("_first") + 1).cast("int"))
 
-    cols = [*df.columns, out]
     return ordinary.select(*cols).unionByName(hot_ranked.select(*cols))
