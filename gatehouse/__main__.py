@@ -3,7 +3,8 @@
     python -m gatehouse --list
     python -m gatehouse JOB DATA_DIR OUTPUT [--format parquet|csv|json]
 
-With spark-submit, pass this file (gatehouse/__main__.py) as the application;
+With spark-submit, pass this file as the application (with the package on
+PYTHONPATH, or zipped via --py-files);
 the session takes its settings from spark-submit.
 """
 
