@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import lookup_join
 from gatehouse.operators.ranking import row_number_in_groups
+from gatehouse.options import BROADCAST_ROWS
 from gatehouse.schemas import READING_KEY
 
 
-def latest_sensor_health(status_report: DataFrame, sensors: DataFrame, *, max_broadcast_rows: int = 2_000_000,
+def latest_sensor_health(status_report: DataFrame, sensors: DataFrame, *, max_broadcast_rows: int = BROADCAST_ROWS,
                          salt_buckets: int = 16) -> DataFrame:
     """Per sensor: its reading count, latest message date and the health values then.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import lookup_join, small_side
 from gatehouse.operators.ranking import row_number_in_groups
+from gatehouse.options import BROADCAST_ROWS
 from gatehouse.schemas import READING_KEY, STATUS_TABLES, WAREHOUSE
 
 READING_COLUMNS = WAREHOUSE["readings"].fieldNames()
@@ -164,7 +165,7 @@ def status_checks(tables: dict[str, DataFrame]) -> DataFrame:
     return fk.unionByName(nulls)
 
 
-def integrity_report(tables: dict[str, DataFrame], *, max_broadcast_rows: int = 2_000_000,
+def integrity_report(tables: dict[str, DataFrame], *, max_broadcast_rows: int = BROADCAST_ROWS,
                      salt_buckets: int = 16) -> DataFrame:
     """Violations per declared constraint of the warehouse (0 when clean).
 
@@ -190,7 +191,7 @@ def integrity_report(tables: dict[str, DataFrame], *, max_broadcast_rows: int =
 
 
 def orphan_readings(readings: DataFrame, sensors: DataFrame, data_types: DataFrame, plot_labels: DataFrame,
-                    *, max_broadcast_rows: int = 2_000_000, salt_buckets: int = 16) -> DataFrame:
+                    *, max_broadcast_rows: int = BROADCAST_ROWS, salt_buckets: int = 16) -> DataFrame:
     """Readings that name a sensor, data type or plot label the warehouse lacks."""
     r = readings.select(*READING_KEY, "sensorID", "dataTypeID", "plotLabelID")
     flags = []
@@ -207,7 +208,7 @@ def orphan_readings(readings: DataFrame, sensors: DataFrame, data_types: DataFra
 
 # -- purge and re-key ------------------------------------------------------------
 
-def purge_network(tables: dict[str, DataFrame], network: int, max_broadcast_rows: int = 2_000_000
+def purge_network(tables: dict[str, DataFrame], network: int, max_broadcast_rows: int = BROADCAST_ROWS
                   ) -> dict[str, DataFrame]:
     """Delete a network's sensors and, by cascade, their readings and status rows.
 
@@ -228,7 +229,7 @@ def purge_network(tables: dict[str, DataFrame], network: int, max_broadcast_rows
     return out
 
 
-def case_variant_sensors(sensors: DataFrame, *, max_broadcast_rows: int = 2_000_000,
+def case_variant_sensors(sensors: DataFrame, *, max_broadcast_rows: int = BROADCAST_ROWS,
                          salt_buckets: int = 16) -> DataFrame:
     """Sensors registered twice under names equal up to case and outer spaces.
 
@@ -250,7 +251,7 @@ def case_variant_sensors(sensors: DataFrame, *, max_broadcast_rows: int = 2_000_
         F.col("sensorName").alias("old_name"), F.col("_s.sensorName").alias("new_name"))
 
 
-def rekey_readings(readings: DataFrame, mapping: DataFrame, *, max_broadcast_rows: int = 2_000_000,
+def rekey_readings(readings: DataFrame, mapping: DataFrame, *, max_broadcast_rows: int = BROADCAST_ROWS,
                    salt_buckets: int = 16) -> DataFrame:
     """Carry old sensor keys to new ones in readings; unmapped rows are unchanged."""
     m = mapping.select(F.col("old_sensorID").alias("sensorID"), F.col("new_sensorID").alias("_new"))

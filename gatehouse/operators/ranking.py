@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatehouse.operators.joins import small_side
+from gatehouse.options import BROADCAST_ROWS
 from gatehouse.sources.tables import shared_dir
 
 
@@ -28,7 +29,7 @@ def row_number_in_groups(
     out: str = "rownum",
     *,
     hot_rows: int = 1_000_000,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """`df` plus `out`: 1, 2, ... by `order` within each group of `groups`.
 

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import parse_double
 from gatehouse.operators.joins import lookup_join
+from gatehouse.options import BROADCAST_ROWS
 from gatehouse.schemas import READING_KEY, REPORT_COLUMNS, STATUS_TABLES, WAREHOUSE
 
 
 def readings_report(
     readings: DataFrame, sensors: DataFrame, data_types: DataFrame, plot_labels: DataFrame,
-    *, max_broadcast_rows: int = 2_000_000, salt_buckets: int = 16,
+    *, max_broadcast_rows: int = BROADCAST_ROWS, salt_buckets: int = 16,
 ) -> DataFrame:
     """Readings with their sensor name, data type and plot label (inner joins).
 

@@ -12,6 +12,10 @@ DEFAULT_AQ_LABELS = ("?g/m^3|PM1|PM2.5|PM10",)
 AQ_DATA_TYPE = "Micrograms|Micrograms|Micrograms"
 AQ_DATA_TYPE_REPAIRED = "Micrograms|Micrograms|Micrograms|Micrograms"
 
+# Largest lookup, in rows, that is broadcast to every executor (about 80 MB of
+# name, key and identifier); larger lookups join by a salted shuffle.
+BROADCAST_ROWS = 500_000
+
 # Literal delimiters of the packed fields: URL-encoded comma, pipe, URL-encoded pipe.
 PACKED_DELIMITERS = ("%2c", "|", "%7c")
 
@@ -36,5 +40,5 @@ class LoadOptions:
     value_width: int = 10
     name_width: int = 20
     delimiters: tuple[str, ...] = field(default=PACKED_DELIMITERS)
-    max_broadcast_rows: int = 2_000_000
+    max_broadcast_rows: int = BROADCAST_ROWS
     salt_buckets: int = 16

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gatehouse.operators import access, audit, clean, health, maintenance, reports
 from gatehouse.operators.dimensions import pattern_lookup
 from gatehouse.operators.joins import small_side
-from gatehouse.options import DEFAULT_AQ_LABELS, LoadOptions
+from gatehouse.options import BROADCAST_ROWS, DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.load import LoadResult, load_deliveries
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
 from gatehouse.plans.parallel import row_counts
@@ -298,7 +298,7 @@ def _dedup_cascade(spark: SparkSession, tables: dict[str, DataFrame], job: str)
     run = new_run_dir(spark, job)
     out = Warehouse(spark, f"{run}/deduplicated")
     survivors = out.stage("survivors", maintenance.surviving_readings(tables["readings"]), "rewrite")
-    gone = small_side(maintenance.deleted_reading_keys(tables["readings"], survivors), 2_000_000)
+    gone = small_side(maintenance.deleted_reading_keys(tables["readings"], survivors), BROADCAST_ROWS)
     new_tables = {"readings": survivors}
     for t in STATUS_TABLES:
         new_tables[t] = maintenance.without_keys(tables[t], gone)
