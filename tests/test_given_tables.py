@@ -94,3 +94,15 @@ def test_report_scan_reads_only_needed_columns(spark, small_dir):
 def test_csv_dump_reads_back_filters(spark, small_dir):
     rows = jobs.measurement_csv_dump(spark, small_dir)
     assert rows.where(F.col("rawData").isNull()).count() == 0
+
+
+def test_survivors_are_an_aggregation_not_a_window(spark, small_dir):
+    from gatehouse.operators import maintenance
+
+    plan = _plan(maintenance.surviving_readings(read_table(spark, small_dir, "readings")))
+    assert "Window" not in plan and "Aggregate" in plan
+
+
+def test_newest_first_sorts_by_range(spark, small_dir):
+    plan = _plan(jobs.readings_newest_first(spark, small_dir))
+    assert "rangepartitioning(messageDate" in plan
