@@ -58,3 +58,72 @@ def test_pivot_takes_the_callers_aggregate(spark):
     for agg, want in [("max", 3.0), (F.min, 1.0), (spread, 2.0)]:
         out = reports.pivot_table(df, ["plotValue"], ["sensorName"], ["dataType", "plotLabel"], [("T", "C")], agg)
         assert out.first()["plotValue__T__C"] == want
+
+
+MESSAGE_FIELDS = st.fixed_dictionaries({
+    "networkID": st.sampled_from(["58947", "4412", None, " 58947"]),
+    "dataMessageGUID": st.sampled_from(["0f8fad5b-d9cb-469f-a165-70867728950e", "0F8FAD5B-D9CB-469F-A165-70867728950E",
+                                        "msg-1234", None]),
+    "messageDate": st.sampled_from(["2026-04-25 20:37:31", "2026-13-40 25:61:00", "yesterday", "", None]),
+    "rawData": st.sampled_from(["19.5", None, "5%7c9", "5%7c9%7c2"]),
+    "plotLabels": st.sampled_from(["Celsius", "?g/m^3|PM1|PM2.5|PM10", None]),
+    "batteryLevel": st.sampled_from(["99", "9.5", None]),
+    "voltage": st.sampled_from(["2.9", "NaN", "high", None]),
+})
+
+
+def _expected_reason(messages):
+    """The acceptance rules restated in plain Python, first failing check first."""
+    import re as regex
+    from datetime import datetime as dt
+
+    def bad_date(d):
+        if d is None or not regex.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", d):
+            return True
+        try:
+            dt.strptime(d, "%Y-%m-%d %H:%M:%S")
+            return False
+        except ValueError:
+            return True
+
+    def bad_int(v):
+        return v is not None and not regex.fullmatch(r"\s*[+-]?\d+\s*", v)
+
+    def bad_number(v):
+        if v is None:
+            return False
+        try:
+            float(v)
+        except ValueError:
+            return True
+        return False
+
+    on = [m for m in messages if m["networkID"] == "58947"]
+    checks = [
+        any(m["rawData"] is None or m["plotLabels"] is None for m in on),
+        any(m["dataMessageGUID"] is None or not regex.fullmatch(
+            r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", m["dataMessageGUID"])
+            for m in on),
+        any(bad_date(m["messageDate"]) for m in on),
+        any(bad_int(m["batteryLevel"]) for m in on),
+        any(bad_number(m["voltage"]) for m in on),
+        any(m["plotLabels"] == "?g/m^3|PM1|PM2.5|PM10" and m["rawData"] is not None
+            and len(m["rawData"].split("%7c")) < 3 for m in on),
+    ]
+    return next((i for i, failed in enumerate(checks) if failed), None)
+
+
+@SETTINGS
+@given(st.lists(st.lists(MESSAGE_FIELDS, max_size=4), min_size=1, max_size=5))
+def test_acceptance_matches_plain_rules(spark, envelopes):
+    from gatehouse.options import LoadOptions
+    from gatehouse.sources.envelopes import _message_checks, parse_deliveries, rejects
+    from tests.helpers import body, deliveries
+
+    texts = [body([message(**m) for m in msgs]) for msgs in envelopes]
+    parsed = parse_deliveries(deliveries(spark, texts), LoadOptions())
+    got = {r.delivery_id: r.reason for r in rejects(parsed).collect()}
+    names = [text for text, _ in _message_checks(LoadOptions())]
+    for i, msgs in enumerate(envelopes):
+        want = _expected_reason(msgs)
+        assert got.get(i + 1) == (None if want is None else names[want])
