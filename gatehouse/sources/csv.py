@@ -32,7 +32,7 @@ READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "\u0000",
+    "nullValue": "\u0000gatehouse:null\u0000",
     "emptyValue": "",
     "encoding": "UTF-8",
     "mode": "FAILFAST",

@@ -127,3 +127,16 @@ def test_acceptance_matches_plain_rules(spark, envelopes):
     for i, msgs in enumerate(envelopes):
         want = _expected_reason(msgs)
         assert got.get(i + 1) == (None if want is None else names[want])
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=12)),
+                min_size=1, max_size=8))
+def test_csv_round_trip(spark, tmp_path_factory, values):
+    from gatehouse.sources import csv as csv_io
+
+    path = str(tmp_path_factory.mktemp("csv") / "dump")
+    df = spark.createDataFrame([(str(i), v) for i, v in enumerate(values)], "k string, v string")
+    csv_io.append_csv(df, path)
+    back = csv_io.read_csv_text(spark, path, ["k", "v"])
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
