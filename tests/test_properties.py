@@ -140,3 +140,30 @@ def test_csv_round_trip(spark, tmp_path_factory, values):
     csv_io.append_csv(df, path)
     back = csv_io.read_csv_text(spark, path, ["k", "v"])
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+AQ_LABEL = "?g/m^3|PM1|PM2.5|PM10"
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["AV - a", "av-b", " AV", "Tem", "x AV", None]),
+                          st.one_of(st.none(), st.text(alphabet="12%7c.", max_size=14)),
+                          st.sampled_from([AQ_LABEL, "µg/m^3|PM1|PM2.5|PM10", "Celsius", None]),
+                          st.sampled_from(["2|5|9", "", None]),
+                          st.sampled_from(["Micrograms|Micrograms|Micrograms", "PPM|PPM", None])),
+                min_size=1, max_size=6))
+def test_trim_and_repair_match_plain_rules(spark, rows):
+    msgs = [message(sensorName=n, rawData=r, plotLabels=lab, dataValue=v, dataType=t) for n, r, lab, v, t in rows]
+    out = clean.air_quality_repair(clean.trailing_trim(message_rows(spark, msgs), ["av"]), [AQ_LABEL])
+    got = {r.msg_pos: (r.rawData, r.dataValue, r.dataType) for r in out.collect()}
+    for pos, (name, raw, label, value, dtype) in enumerate(rows):
+        if name is not None and raw is not None and name.lower().startswith("av"):
+            raw = raw[:-4] if len(raw) > 4 else ""
+        if label == AQ_LABEL:
+            value = None if value is None else "0|" + value
+            if raw is not None:
+                t = ("0%7c" + raw).split("%7c")
+                raw = "%7c".join([t[0], t[3], t[1], t[2]]) if len(t) >= 4 else None
+        if dtype == "Micrograms|Micrograms|Micrograms":
+            dtype += "|Micrograms"
+        assert got[pos] == (raw, value, dtype)
