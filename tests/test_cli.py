@@ -19,3 +19,10 @@ def test_runs_a_job(spark, small_dir, scratch):
             spark.read.parquet(f"{small_dir}/sensors.parquet"), "sensorID").join(
             spark.read.parquet(f"{small_dir}/data_types.parquet"), "dataTypeID").join(
             spark.read.parquet(f"{small_dir}/plot_labels.parquet"), "plotLabelID").count()
+
+
+def test_passes_parameters(spark, small_dir, scratch):
+    assert main(["readings_preview", small_dir, f"{scratch}/p", "--param", "n=5"], spark=spark) == 0
+    assert spark.read.parquet(f"{scratch}/p").count() == 5
+    assert main(["network_filter", small_dir, f"{scratch}/n", "--param", "network=4412"], spark=spark) == 0
+    assert {r.networkID for r in spark.read.parquet(f"{scratch}/n").collect()} == {"4412"}
