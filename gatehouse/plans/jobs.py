@@ -26,7 +26,7 @@ from gatehouse.sources import archive, csv as csv_io
 from gatehouse.sources.envelopes import gateway_rows as flatten_gateways
 from gatehouse.sources.envelopes import parse_deliveries, rejects
 from gatehouse.sources.envelopes import sensor_message_rows as flatten_messages
-from gatehouse.sources.tables import new_run_dir, read_table
+from gatehouse.sources.tables import new_run_dir, read_table, stream_source
 from gatehouse.streaming.attempts import attempt_counter_stream as start_attempt_stream
 from gatehouse.streaming.attempts import current_attempts
 from gatehouse.streaming.ingest import envelope_stream
@@ -252,8 +252,9 @@ def envelope_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load run as a file stream over the deliveries table, stopped and restarted once."""
     run = new_run_dir(spark, "envelope_stream_load")
     wh = Warehouse(spark, f"{run}/warehouse", seed_dir=data_dir)
+    source, name_filter = stream_source(spark, data_dir, "deliveries")
     for _ in range(2):
-        q = envelope_stream(spark, data_dir, wh, f"{run}/checkpoint", file_glob="deliveries.parquet")
+        q = envelope_stream(spark, source, wh, f"{run}/checkpoint", file_glob=name_filter)
         q.awaitTermination()
     return wh.table("measurement_log").select(*LOADED_COLUMNS)
 
@@ -479,9 +480,10 @@ def attempt_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts table kept by a stream over logon events, stopped and restarted once."""
     run = new_run_dir(spark, "attempt_counter_stream")
     allowlist = read_table(spark, data_dir, "ip_allowlist")
+    source, name_filter = stream_source(spark, data_dir, "logon_events")
     for _ in range(2):
-        q = start_attempt_stream(spark, data_dir, allowlist, f"{run}/deltas", f"{run}/checkpoint",
-                                 file_glob="logon_events.parquet")
+        q = start_attempt_stream(spark, source, allowlist, f"{run}/deltas", f"{run}/checkpoint",
+                                 file_glob=name_filter)
         q.awaitTermination()
     return current_attempts(spark, read_table(spark, data_dir, "ip_attempts"), f"{run}/deltas")
 

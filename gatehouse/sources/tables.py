@@ -71,3 +71,18 @@ def delete_path(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def stream_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str | None]:
+    """Where a file stream finds the table `name`: (folder, file-name filter).
+
+    A table kept as a folder of part files is streamed from that folder; a
+    table kept as one file is streamed from its parent with a name filter.
+    """
+    path = table_path(data_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path, None
+    return data_dir.rstrip("/"), f"{name}.parquet"

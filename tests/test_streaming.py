@@ -93,3 +93,17 @@ def test_attempt_streams_on_new_checkpoints_add_up(spark, scratch):
                                f"{scratch}/ckpt-{part}").awaitTermination()
     assert {r.IPAddress: r.Attempts for r in current_attempts(spark, prior, f"{scratch}/deltas").collect()} == \
         {"9.9.9.9": 6}
+
+
+def test_stream_jobs_read_folder_tables(spark, scratch, small_dir):
+    from gatehouse.plans import jobs
+    from gatehouse.sources.tables import read_table
+
+    folder = f"{scratch}/tables"
+    for name in ["deliveries", "sensors", "data_types", "plot_labels", "logon_events", "ip_allowlist",
+                 "ip_attempts"]:
+        read_table(spark, small_dir, name).repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    a = sorted(map(tuple, jobs.envelope_stream_load(spark, folder).collect()))
+    assert a == sorted(map(tuple, jobs.envelope_stream_load(spark, small_dir).collect()))
+    b = sorted(map(tuple, jobs.attempt_counter_stream(spark, folder).collect()), key=str)
+    assert b == sorted(map(tuple, jobs.attempt_counter_merge(spark, small_dir).collect()), key=str)
