@@ -25,8 +25,9 @@ from gatehouse.sources.tables import delete_path, partition_values, path_exists,
 SEEDED = ["sensors", "data_types", "plot_labels", "readings",
           "signal_status", "battery_status", "pending_changes", "sensor_voltage"]
 
-# Internal tables of the load: its ledger of processed deliveries, the log of
-# loaded measurements, and staging copies that cut lineage inside one load.
+# Internal tables of the load: its ledger of processed deliveries and the log of
+# loaded measurements.  (Staging copies that cut lineage inside one load live
+# under <root>/_staging and are removed when the load ends.)
 INTERNAL = {
     "_deliveries": T.StructType([T.StructField("delivery_id", T.LongType()),
                                  T.StructField("accepted", T.BooleanType())]),
