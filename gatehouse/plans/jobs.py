@@ -210,12 +210,21 @@ def status_rows_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "signalStrength", "batteryLevel", "pendingChange", "voltage")
 
 
-def pattern_name_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded names read as LIKE patterns against the stored dimension names."""
-    loaded = _load(spark, data_dir, "pattern_name_lookup").measurements()
+def pattern_name_lookup(spark: SparkSession, data_dir: str, against: str = "given") -> DataFrame:
+    """Loaded names read as LIKE patterns against the stored dimension names.
+
+    against="given" matches the dimension tables as given (before the load);
+    against="loaded" matches the dimensions after the load added its members.
+    """
+    if against not in ("given", "loaded"):
+        raise ValueError("against must be 'given' or 'loaded'")
+    result = _load(spark, data_dir, "pattern_name_lookup")
+    loaded = result.measurements()
+    names = ["sensors", "data_types", "plot_labels"]
+    tables = _tables(spark, data_dir, names) if against == "given" else \
+        {n: result.warehouse.table(n) for n in names}
     incoming = None
     stored = None
-    tables = _tables(spark, data_dir, ["sensors", "data_types", "plot_labels"])
     for kind, table, name, ident in [("sensor", "sensors", "sensorName", "sensorID"),
                                      ("data_type", "data_types", "dataType", "dataTypeID"),
                                      ("plot_label", "plot_labels", "plotLabel", "plotLabelID")]:

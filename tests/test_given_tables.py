@@ -106,3 +106,14 @@ def test_survivors_are_an_aggregation_not_a_window(spark, small_dir):
 def test_newest_first_sorts_by_range(spark, small_dir):
     plan = _plan(jobs.readings_newest_first(spark, small_dir))
     assert "rangepartitioning(messageDate" in plan
+
+
+def test_pattern_lookup_against_loaded_members(spark, small_dir):
+    given = {tuple(r) for r in jobs.pattern_name_lookup(spark, small_dir).collect()}
+    loaded = {tuple(r) for r in jobs.pattern_name_lookup(spark, small_dir, against="loaded").collect()}
+    assert given <= loaded
+    # After the load every incoming name finds at least its own member.
+    incoming = {(r.kind, r.incoming) for r in jobs.pattern_name_lookup(spark, small_dir, against="loaded").collect()}
+    m = jobs.envelope_load(spark, small_dir)
+    names = m.where(m.sensorName.isNotNull()).select("sensorName").distinct().collect()
+    assert {("sensor", r.sensorName) for r in names} <= incoming
