@@ -75,11 +75,12 @@ def gateway_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_gateways(_parsed(spark, data_dir, _options()))
 
 
-def envelope_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_rejects(spark: SparkSession, data_dir: str, network: str = "58947", prefixes: Sequence[str] = ("av",),
+                     aq_labels: Sequence[str] = DEFAULT_AQ_LABELS) -> DataFrame:
     """Deliveries refused whole, with the reason; written to a rejects table."""
     run = new_run_dir(spark, "envelope_rejects")
     wh = Warehouse(spark, f"{run}/warehouse")
-    wh.append("rejects", rejects(_parsed(spark, data_dir, _options())), "load-0001")
+    wh.append("rejects", rejects(_parsed(spark, data_dir, _options(network, prefixes, aq_labels))), "load-0001")
     wh.commit("load-0001")
     return wh.table("rejects")
 
@@ -123,9 +124,11 @@ def pending_flag_recode(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("delivery_id", "msg_pos", "token_pos", "pendingChange")
 
 
-def measurement_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_rows(spark: SparkSession, data_dir: str, network: str = "58947", prefixes: Sequence[str] = ("av",),
+                     aq_labels: Sequence[str] = DEFAULT_AQ_LABELS) -> DataFrame:
     """Cleaned, split measurement rows in text form."""
-    return clean_measurement_rows(_parsed(spark, data_dir, _options()), _options())
+    options = _options(network, prefixes, aq_labels)
+    return clean_measurement_rows(_parsed(spark, data_dir, options), options)
 
 
 def typed_projection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +163,11 @@ def gateway_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- loads --------------------------------------------------------------------------
 
-def envelope_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def envelope_load(spark: SparkSession, data_dir: str, network: str = "58947", prefixes: Sequence[str] = ("av",),
+                  aq_labels: Sequence[str] = DEFAULT_AQ_LABELS) -> DataFrame:
     """Load every delivery into the warehouse (with CSV dumps); one row per measurement."""
-    return _load(spark, data_dir, "envelope_load", csv=True).measurements()
+    options = _options(network, prefixes, aq_labels)
+    return _load(spark, data_dir, "envelope_load", options, csv=True).measurements()
 
 
 def register_sensors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,3 +26,10 @@ def test_passes_parameters(spark, small_dir, scratch):
     assert spark.read.parquet(f"{scratch}/p").count() == 5
     assert main(["network_filter", small_dir, f"{scratch}/n", "--param", "network=4412"], spark=spark) == 0
     assert {r.networkID for r in spark.read.parquet(f"{scratch}/n").collect()} == {"4412"}
+
+
+def test_load_settings_as_parameters(spark, small_dir, scratch):
+    args = ["measurement_rows", small_dir, f"{scratch}/m", "--param", "network=4412", "--param", 'prefixes=["li"]']
+    assert main(args, spark=spark) == 0
+    rows = spark.read.parquet(f"{scratch}/m").collect()
+    assert rows and {r.networkID for r in rows} == {"4412"}
