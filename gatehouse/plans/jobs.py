@@ -151,9 +151,12 @@ def message_lateness(spark: SparkSession, data_dir: str, network: str = "58947")
     return audit.message_lateness(_parsed(spark, data_dir, _options(network)), network)
 
 
-def resent_body_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries that repeat an earlier body byte for byte."""
-    return audit.resent_bodies(read_table(spark, data_dir, "deliveries"))
+def resent_body_detection(spark: SparkSession, data_dir: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """Deliveries that repeat an earlier body byte for byte.
+
+    hot_rows: a body re-sent more often than this is numbered across tasks.
+    """
+    return audit.resent_bodies(read_table(spark, data_dir, "deliveries"), hot_rows)
 
 
 def gateway_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,9 +332,12 @@ def duplicate_readings_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_wh.table("readings")
 
 
-def duplicate_readings_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings the clean-up would delete, with their rank."""
-    return maintenance.duplicate_readings(_tables(spark, data_dir, ["readings"])["readings"])
+def duplicate_readings_list(spark: SparkSession, data_dir: str, hot_rows: int = 1_000_000) -> DataFrame:
+    """Readings the clean-up would delete, with their rank.
+
+    hot_rows: a duplicate group larger than this is ranked across tasks.
+    """
+    return maintenance.duplicate_readings(_tables(spark, data_dir, ["readings"])["readings"], hot_rows)
 
 
 def duplicate_cascade_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,9 +436,10 @@ def sensor_health_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.latest_sensor_health(reports.reading_status_report(t["readings"], t), t["sensors"])
 
 
-def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 1800) -> DataFrame:
+def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 1800,
+                   hot_rows: int = 1_000_000) -> DataFrame:
     """Pauses longer than min_gap_seconds between consecutive reports of each sensor."""
-    return health.reporting_gaps(_tables(spark, data_dir, ["readings"])["readings"], min_gap_seconds)
+    return health.reporting_gaps(_tables(spark, data_dir, ["readings"])["readings"], min_gap_seconds, hot_rows)
 
 
 def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:

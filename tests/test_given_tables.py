@@ -117,3 +117,10 @@ def test_pattern_lookup_against_loaded_members(spark, small_dir):
     m = jobs.envelope_load(spark, small_dir)
     names = m.where(m.sensorName.isNotNull()).select("sensorName").distinct().collect()
     assert {("sensor", r.sensorName) for r in names} <= incoming
+
+
+def test_hot_threshold_does_not_change_results(spark, small_dir):
+    for job in [jobs.duplicate_readings_list, jobs.resent_body_detection, jobs.reporting_gaps]:
+        a = sorted(map(tuple, job(spark, small_dir).collect()), key=str)
+        b = sorted(map(tuple, job(spark, small_dir, hot_rows=1).collect()), key=str)
+        assert a == b, job.__name__
