@@ -1,4 +1,4 @@
-"""The corpus operations over the table `documents`, as functions of (spark, data_dir)."""
+"""The corpus operations over whole tables, as functions of (spark, data_dir)."""
 
 from __future__ import annotations
 
@@ -7,9 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatehouse.llm.byte_model import score_texts
 from gatehouse.llm.exact_copies import mark_copies
+from gatehouse.llm.hamming_search import nearest_codes
+from gatehouse.llm.language import fit_languages, in_fold, language_of
 from gatehouse.llm.mixing import mix_sources
+from gatehouse.llm.near_copies import near_copy_groups
 from gatehouse.llm.packing import pack_documents
+from gatehouse.llm.personal_data import KINDS, count_kind, listed, personal_data
+from gatehouse.llm.repeated_passages import repeated_spans
 from gatehouse.llm.tokens import token_counts
 from gatehouse.sources.tables import read_table
 
@@ -19,12 +25,45 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 5)
+    found = language_of(F.col("text"), fit_languages(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select("doc_id", "held_out", "found.*")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies (at least 0.8 of five-word shingles in common), and whether it stays."""
+    return near_copy_groups(read_table(spark, data_dir, "documents"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts, the document that stays and the text's digest."""
     marked = mark_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return marked.select("row.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, a digest of the strict patterns' spans, and all spans."""
+    found = personal_data(read_table(spark, data_dir, "documents"))
+    spans = F.array_sort(F.concat("base", "found"))
+    return found.select("doc_id", *[count_kind(spans, k).alias(f"n_{k}") for k in KINDS],
+                        F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(spans).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, by the signs of their values, to every hundredth one."""
+    rows = read_table(spark, data_dir, "embeddings")
+    bits = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
+    return nearest_codes(rows, rows.where(F.col("vec_id") % 100 == 0), bits=bits)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of documents that repeat a passage of an earlier place, and the document where it stays."""
+    return repeated_spans(read_table(spark, data_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of all sources at their target weights takes from each document."""
     mix = mix_sources(read_table(spark, data_dir, "documents"))
@@ -41,3 +80,10 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that has not seen the held-out seventh."""
+    held_out = in_fold(F.col("doc_id"), 7, 2)
+    scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
