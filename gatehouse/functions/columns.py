@@ -9,8 +9,10 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# Decimal notation only: Spark also reads 2.9d, 3F and 0x1p3 as numbers.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def hashed_uuid(*parts: Column | str) -> Column:
@@ -41,9 +43,9 @@ def parse_int(c: Column) -> Column:
 
 
 def parse_double(c: Column) -> Column:
-    """Text to double; NaN counts as not converting."""
-    d = c.try_cast("double")
-    return F.when(~F.isnan(d), d)
+    """Text in decimal notation to double; null for all else, and for numbers too large."""
+    d = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
+    return F.when(F.abs(d) < float("inf"), d)
 
 
 def not_int(c: Column) -> Column:
@@ -53,7 +55,7 @@ def not_int(c: Column) -> Column:
 
 def not_number(c: Column) -> Column:
     """True when a non-null text is not a number."""
-    return c.isNotNull() & c.try_cast("double").isNull()
+    return c.isNotNull() & parse_double(c).isNull()
 
 
 def starts_with_any(c: Column, prefixes: Iterable[str]) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import hashed_uuid, name_key
-from gatehouse.operators.joins import lookup_join
-from gatehouse.options import LoadOptions
+from gatehouse.operators.joins import lookup_join, small_side
+from gatehouse.options import BROADCAST_ROWS, LoadOptions
 
 ARRIVAL_ORDER = ["delivery_id", "msg_pos", "token_pos"]
 
@@ -30,22 +30,29 @@ NAMED_DIMENSIONS = {
 }
 
 
-def first_spellings(measurements: DataFrame, name_col: str, attrs: Sequence[str] = ()) -> DataFrame:
-    """One row per case-insensitive name: its first spelling and attributes."""
-    first = F.min_by(F.struct(F.col(name_col), *[F.col(a) for a in attrs]),
-                     F.struct(*[F.col(c) for c in ARRIVAL_ORDER]))
-    return (measurements.where(F.col(name_col).isNotNull())
-            .groupBy(name_key(F.col(name_col)).alias("name_key"))
-            .agg(first.alias("f"))
-            .select("name_key", "f.*"))
+# Code dimensions: (code column, name column).
+CODES = {"networks": ("networkID", "networkName"), "applications": ("applicationID", "applicationName")}
+
 
+def batch_names(measurements: DataFrame) -> DataFrame:
+    """The names and codes that measurements use: dimension, name_key, name, applicationID, networkID.
 
-def distinct_name_counts(measurements: DataFrame) -> dict[str, int]:
-    """Distinct case-insensitive names per named dimension in one pass (one job)."""
-    counts = measurements.agg(*[
-        F.count_distinct(name_key(F.col(name_col))).alias(table)
-        for table, (_, name_col) in NAMED_DIMENSIONS.items()]).first()
-    return {table: int(counts[table]) for table in NAMED_DIMENSIONS}
+    One row per dimension and name, ignoring case, with the spelling and codes
+    of its first measurement in arrival order.
+    """
+    no_code = F.lit(None).cast("int")
+    codes = {"applicationID": F.col("applicationID"), "networkID": F.col("networkID")}
+    used = F.array(*[
+        F.struct(F.lit(table).alias("dimension"), F.col(name_col).alias("name"),
+                 *[(c if table == "sensors" else no_code).alias(n) for n, c in codes.items()])
+        for table, (_, name_col) in NAMED_DIMENSIONS.items()], *[
+        F.struct(F.lit(table).alias("dimension"), F.col(code_col).cast("string").alias("name"),
+                 *[no_code.alias(n) for n in codes])
+        for table, (code_col, _) in CODES.items()])
+    rows = measurements.select(F.struct(*ARRIVAL_ORDER).alias("at"), F.explode(used).alias("m")).where("m.name is not null")
+    return (rows.groupBy(F.col("m.dimension").alias("dimension"), name_key(F.col("m.name")).alias("name_key"))
+            .agg(F.min_by(F.struct("m.name", *[f"m.{n}" for n in codes]), "at").alias("f"))
+            .select("dimension", "name_key", "f.*"))
 
 
 def members_named(existing: DataFrame, name_col: str, keys: DataFrame, keys_small: bool) -> DataFrame:
@@ -59,25 +66,23 @@ def members_named(existing: DataFrame, name_col: str, keys: DataFrame, keys_smal
     return keyed.join(F.broadcast(keys) if keys_small else keys, "name_key", "left_semi")
 
 
-def register_members(
-    measurements: DataFrame, existing: DataFrame, table: str, attrs: Sequence[str] = (),
-    names_small: bool = True,
-) -> DataFrame:
-    """Members that `measurements` name and `existing` lacks, ready to append.
+def register_members(names: DataFrame, existing: DataFrame, table: str, names_small: bool = True) -> DataFrame:
+    """Members that `names` (from batch_names) has and `existing` lacks, ready to append.
 
-    `names_small` says the measurements' distinct names were counted and fit
-    a broadcast (see distinct_name_counts).
+    `names_small` says that the table's names were counted and fit a broadcast.
     """
     id_col, name_col = NAMED_DIMENSIONS[table]
-    candidates = first_spellings(measurements, name_col, attrs)
+    candidates = names.where(F.col("dimension") == table)
     known = members_named(existing, name_col, candidates.select("name_key"), names_small)
     new = candidates.join(known.select("name_key").distinct(), "name_key", "left_anti")
-    return new.select(hashed_uuid(table, F.col("name_key")).alias(id_col), name_col, *attrs)
+    attrs = ["applicationID", "networkID"] if table == "sensors" else []
+    return new.select(hashed_uuid(table, F.col("name_key")).alias(id_col), F.col("name").alias(name_col), *attrs)
 
 
-def register_codes(measurements: DataFrame, existing: DataFrame, code_col: str, name_col: str) -> DataFrame:
-    """Integer codes (networks, applications) used by measurements and absent from `existing`."""
-    used = measurements.where(F.col(code_col).isNotNull()).select(code_col).distinct()
+def register_codes(names: DataFrame, existing: DataFrame, table: str) -> DataFrame:
+    """Networks or applications that `names` has and `existing` lacks, with no name."""
+    code_col, name_col = CODES[table]
+    used = names.where(F.col("dimension") == table).select(F.col("name").cast("int").alias(code_col))
     new = used.join(existing.select(code_col).distinct(), code_col, "left_anti")
     return new.select(code_col, F.lit(None).cast("string").alias(name_col))
 
@@ -92,24 +97,19 @@ def member_lookup(members: DataFrame, table: str) -> DataFrame:
             .select("name_key", "b.*"))
 
 
-def attach_keys(measurements: DataFrame, dims: dict[str, DataFrame], options: LoadOptions,
-                names_small: dict[str, bool] | None = None) -> DataFrame:
+def attach_keys(measurements: DataFrame, names: DataFrame, dims: dict[str, DataFrame], options: LoadOptions,
+                names_small: dict[str, bool]) -> DataFrame:
     """Replace sensor, data type and plot label names by their members.
 
     Adds sensorID, dataTypeID and plotLabelID, and replaces the three name
     columns by the stored spellings.  The device's own sensorID is dropped.
-    Each dimension is first cut to the names this batch uses: the lookup then
-    has at most one row per such name, so once their count is proven small
-    (`names_small`, from distinct_name_counts) it is broadcast however large
-    the dimension has grown.
+    Each dimension is first cut to the batch's `names` (from batch_names): the
+    lookup then has at most one row per such name, so if these were counted to
+    be few (`names_small`) it is broadcast however large the dimension has grown.
     """
-    if names_small is None:
-        counts = distinct_name_counts(measurements)
-        names_small = {t: n <= options.max_broadcast_rows for t, n in counts.items()}
     out = measurements.drop("sensorID")
     for table, (id_col, name_col) in NAMED_DIMENSIONS.items():
-        used = measurements.where(F.col(name_col).isNotNull()).select(
-            name_key(F.col(name_col)).alias("name_key")).distinct()
+        used = names.where(F.col("dimension") == table).select("name_key")
         members = members_named(dims[table], name_col, used, names_small[table]).drop("name_key")
         lookup = member_lookup(members, table).withColumnRenamed(name_col, "_stored")
         out = out.withColumn("name_key", name_key(F.col(name_col)))
@@ -130,26 +130,24 @@ def pattern_lookup(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     * a name without wildcards matches by an equi-join on (kind, lower name);
     * a name with wildcards is joined only to stored names that begin with its
-      literal prefix (the text before its first wildcard).  Stored names are
-      expanded once per distinct prefix length that such names use, and the
-      join is an equi-join on (kind, prefix length, prefix), then the pattern
-      is tested on the candidates.
+      literal prefix (the text before its first wildcard), by an equi-join on
+      (kind, prefix), for which stored names are listed with those of their
+      prefixes that have a length in use; then the pattern is tested.
+      Patterns that begin with a wildcard meet every name of their kind, which
+      adaptive execution spreads over tasks like any skewed join key.
     """
     has_wildcard = F.col("incoming").contains("%") | F.col("incoming").contains("_")
     plain = incoming.where(~has_wildcard).withColumn("name_key", F.lower("incoming"))
     exact = plain.join(stored.withColumn("name_key", F.lower("stored_name")), ["kind", "name_key"], "inner")
 
     pats = incoming.where(has_wildcard).select(
-        "kind", "incoming",
-        F.lower(F.regexp_extract(F.col("incoming"), r"^[^%_]*", 0)).alias("prefix"),
-    ).withColumn("plen", F.length("prefix"))
-    # Distinct prefix lengths are bounded by the longest name: a tiny broadcast.
-    lengths = pats.select("plen").distinct()
-    expanded = stored.join(F.broadcast(lengths), F.length("stored_name") >= F.col("plen"), "inner").select(
-        "kind", "stored_id", "stored_name", "plen",
-        F.lower(F.col("stored_name").substr(F.lit(1), F.col("plen"))).alias("prefix"),
-    )
-    candidates = pats.join(expanded, ["kind", "plen", "prefix"], "inner")
+        "kind", "incoming", F.lower(F.regexp_extract(F.col("incoming"), r"^[^%_]*", 0)).alias("prefix"))
+    name = F.lower("stored_name")
+    prefixes = F.transform(F.sequence(F.lit(0), F.length(name)), lambda n: F.substring(name, F.lit(1), n))
+    in_use = small_side(pats.select("kind", F.length("prefix").alias("plen")).distinct(), BROADCAST_ROWS)
+    listed = (stored.select("kind", "stored_id", "stored_name", F.posexplode(prefixes).alias("plen", "prefix"))
+              .join(in_use, ["kind", "plen"], "left_semi"))
+    candidates = pats.join(listed, ["kind", "prefix"], "inner")
     wild = candidates.where(F.regexp_like(F.col("stored_name"), like_regex(F.col("incoming"))))
     cols = ["kind", "incoming", "stored_id", "stored_name"]
     return exact.select(*cols).unionByName(wild.select(*cols))
@@ -160,4 +158,4 @@ def like_regex(pattern):
     # Quote every character, then turn the quoted wildcards back into regex.
     quoted = F.regexp_replace(pattern, r"([^%_])", r"\\Q$1\\E")
     body = F.regexp_replace(F.regexp_replace(quoted, "%", ".*"), "_", ".")
-    return F.concat(F.lit("(?is)^"), body, F.lit("$"))
+    return F.concat(F.lit("(?isu)^"), body, F.lit(r"\z"))

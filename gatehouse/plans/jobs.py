@@ -13,10 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import access, audit, clean, health, maintenance, reports
+from gatehouse.operators import access, audit, clean, health, history, maintenance, reports
 from gatehouse.operators.dimensions import pattern_lookup
 from gatehouse.operators.joins import small_side
 from gatehouse.options import BROADCAST_ROWS, DEFAULT_AQ_LABELS, LoadOptions
+from gatehouse.plans.batches import arrival_cuts, arrived_between
 from gatehouse.plans.load import LoadResult, load_deliveries
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
 from gatehouse.plans.parallel import row_counts
@@ -31,6 +32,7 @@ from gatehouse.streaming.attempts import attempt_counter_stream as start_attempt
 from gatehouse.streaming.attempts import current_attempts
 from gatehouse.streaming.ingest import envelope_stream
 
+LOADED_TABLES = ["sensors", "data_types", "plot_labels", "networks", "applications", "readings", *STATUS_TABLES, "rejects"]
 WAREHOUSE_TABLES = ["sensors", "data_types", "plot_labels", "readings", *STATUS_TABLES]
 
 
@@ -244,25 +246,35 @@ def pattern_name_lookup(spark: SparkSession, data_dir: str, against: str = "give
     return pattern_lookup(incoming.distinct(), stored)
 
 
+def _load_in_batches(spark: SparkSession, data_dir: str, job: str, batches: int) -> Warehouse:
+    """A new warehouse that all deliveries are loaded into, in successive batches by arrival."""
+    wh = Warehouse(spark, f"{new_run_dir(spark, job)}/warehouse", seed_dir=data_dir)
+    deliveries = read_table(spark, data_dir, "deliveries")
+    cuts = arrival_cuts(deliveries, batches)
+    for b, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
+        load_deliveries(spark, wh, arrived_between(deliveries, low, high), f"batch-{b:04d}", _options())
+    return wh
+
+
 def incremental_load_batches(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Deliveries loaded in successive batches by arrival; equals one load of all."""
-    run = new_run_dir(spark, "incremental_load_batches")
-    wh = Warehouse(spark, f"{run}/warehouse", seed_dir=data_dir)
-    deliveries = read_table(spark, data_dir, "deliveries")
-    # Batch boundaries are approximate quantiles of arrival time: a distributed
-    # sketch, not a global sort.
-    arrival = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"),
-                               F.col("received_at"))
-    probs = [i / batches for i in range(1, batches)]
-    cuts = deliveries.agg(F.percentile_approx(arrival, probs, 10_000).alias("q")).first()["q"] if probs else []
-    batch_no = F.lit(0)
-    for c in cuts:
-        batch_no = batch_no + F.when(arrival > F.lit(c), 1).otherwise(0)
-    numbered = deliveries.withColumn("_batch", batch_no)
-    for b in range(batches):
-        load_deliveries(spark, wh, numbered.where(F.col("_batch") == b).drop("_batch"), f"batch-{b:04d}",
-                        _options())
-    return wh.table("measurement_log").select(*LOADED_COLUMNS)
+    return _load_in_batches(spark, data_dir, "incremental_load_batches", batches).table("measurement_log").select(*LOADED_COLUMNS)
+
+
+def warehouse_snapshot(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """A warehouse of several loads folded into one of a single load, and both compared table by table."""
+    wh = _load_in_batches(spark, data_dir, "warehouse_snapshot", batches)
+    new = wh.snapshot(f"{new_run_dir(spark, 'warehouse_snapshot')}/folded")
+    compared = None
+    for name in LOADED_TABLES:
+        sides = [w.table(name).select(F.struct("*").alias("row"), F.lit(n).alias("old"), F.lit(1 - n).alias("new"))
+                 for w, n in ((wh, 1), (new, 0))]
+        rows = sides[0].unionByName(sides[1]).groupBy("row").agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+        total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+        row = rows.agg(total(F.col("old")).alias("rows_source"), total(F.col("new")).alias("rows_snapshot"),
+                       total(F.abs(F.col("old") - F.col("new"))).alias("rows_differing")).select(F.lit(name).alias("table_name"), "*")
+        compared = row if compared is None else compared.unionByName(row)
+    return compared
 
 
 def envelope_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,13 +293,11 @@ def reload_same_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "reload_same_deliveries")
     wh = Warehouse(spark, f"{run}/warehouse", seed_dir=data_dir)
     deliveries = read_table(spark, data_dir, "deliveries")
-    names = ["sensors", "data_types", "plot_labels", "networks", "applications", "readings",
-             *STATUS_TABLES, "rejects"]
     load_deliveries(spark, wh, deliveries, "load-0001", _options())
-    once = wh.counts(names)
+    once = wh.counts(LOADED_TABLES)
     load_deliveries(spark, wh, deliveries, "load-0002", _options())
-    twice = wh.counts(names)
-    return spark.createDataFrame([(n, once[n], twice[n]) for n in names],
+    twice = wh.counts(LOADED_TABLES)
+    return spark.createDataFrame([(n, once[n], twice[n]) for n in LOADED_TABLES],
                                  "table_name string, rows_once bigint, rows_twice bigint")
 
 
@@ -442,18 +452,44 @@ def reporting_gaps(spark: SparkSession, data_dir: str, min_gap_seconds: int = 18
     return health.reporting_gaps(_tables(spark, data_dir, ["readings"])["readings"], min_gap_seconds, hot_rows)
 
 
-def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings report exported as one CSV output per sensor, read back.
+def air_quality_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings without duplicates and with misplaced air-quality values moved, written as the new readings table."""
+    t = _tables(spark, data_dir, ["readings", "plot_labels"])
+    out = Warehouse(spark, f"{new_run_dir(spark, 'air_quality_history_repair')}/repaired")
+    survivors = out.stage("survivors", maintenance.surviving_readings(t["readings"]), "rewrite")
+    out.write_tables({"readings": history.repaired_air_quality(survivors, t["plot_labels"])})
+    out.drop_staging()
+    return out.table("readings")
 
-    After the full export, the sensors of one family are exported again, which
-    replaces exactly their outputs.
-    """
+
+def _numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, ["readings", "sensors", "data_types", "plot_labels"])
+    return history.named_numbers(maintenance.surviving_readings(t["readings"]), t["sensors"], t["data_types"], t["plot_labels"])
+
+
+def hourly_sensor_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly figures per sensor and measured quantity over the whole history."""
+    return history.hourly_rollup(_numbers(spark, data_dir))
+
+
+def occupancy_periods(spark: SparkSession, data_dir: str, max_gap_seconds: int = 1800) -> DataFrame:
+    """When each monitored place was in use: runs of motion with no pause longer than max_gap_seconds."""
+    t = _tables(spark, data_dir, ["readings", "data_types"])
+    return history.occupancy_periods(t["readings"], t["data_types"], max_gap_seconds)
+
+
+def occupied_zone_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's measured conditions while people are present and while it is empty."""
+    return history.occupied_zone_conditions(_numbers(spark, data_dir))
+
+
+def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings report exported as one CSV output per sensor, read back."""
     report = readings_report(spark, data_dir).where(F.col("sensorName").isNotNull()).select(
         "sensorName", F.date_format("messageDate", "yyyy-MM-dd HH:mm:ss").alias("messageDate"),
         "rawData", "dataValue", "dataType", "plotValue", "plotLabel")
     path = f"{new_run_dir(spark, 'per_sensor_export')}/by_sensor"
     csv_io.export_partitioned(report, path, "sensorName")
-    csv_io.export_partitioned(report.where(F.col("sensorName").startswith("Tem")), path, "sensorName")
     return csv_io.read_partitioned_text(spark, path, "sensorName", report.columns)
 
 
@@ -500,11 +536,11 @@ def attempt_counter_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def attempt_counter_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts table kept by a stream over logon events, stopped and restarted once."""
     run = new_run_dir(spark, "attempt_counter_stream")
-    allowlist = read_table(spark, data_dir, "ip_allowlist")
+    allowlist, prior = read_table(spark, data_dir, "ip_allowlist"), read_table(spark, data_dir, "ip_attempts")
     source, name_filter = stream_source(spark, data_dir, "logon_events")
     for _ in range(2):
-        q = start_attempt_stream(spark, source, allowlist, f"{run}/deltas", f"{run}/checkpoint",
+        q = start_attempt_stream(spark, source, allowlist, prior, f"{run}/attempts", f"{run}/checkpoint",
                                  file_glob=name_filter)
         q.awaitTermination()
-    return current_attempts(spark, read_table(spark, data_dir, "ip_attempts"), f"{run}/deltas")
+    return current_attempts(spark, prior, f"{run}/attempts")
 

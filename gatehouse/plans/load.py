@@ -8,12 +8,12 @@ One load is a fixed sequence of bulk writes, each a single Spark job:
 4. flatten, clean and split the accepted messages and stage the measurement rows;
 5. append unseen networks, applications, sensors, data types and plot labels;
 6. attach surrogate keys and write the measurement log;
-7. append readings and the four status tables;
-8. record the processed deliveries and commit the load;
-9. optionally append the measurement and gateway CSV dumps;
-10. remove the load's own staging copies.
+7. append readings, the four status tables and the ledger of processed
+   deliveries, and optionally dump measurements and gateways as CSV;
+8. commit the load;
+9. remove the load's own staging copies.
 
-Every step is deterministic (hashed identifiers, partition overwrite per load),
+Every step is deterministic (hashed identifiers) and replaces what an earlier attempt wrote,
 so re-running a failed load with the same load id converges to the same tables.
 """
 
@@ -26,7 +26,9 @@ from pyspark.sql import functions as F
 
 from gatehouse.functions.columns import hashed_uuid
 from gatehouse.operators.clean import clean_messages, typed_columns
-from gatehouse.operators.dimensions import attach_keys, distinct_name_counts, register_codes, register_members
+from gatehouse.operators.dimensions import (
+    CODES, NAMED_DIMENSIONS, attach_keys, batch_names, register_codes, register_members,
+)
 from gatehouse.operators.joins import small_side
 from gatehouse.options import LoadOptions
 from gatehouse.plans.parallel import run_concurrently
@@ -89,14 +91,13 @@ def load_deliveries(
     """Load landed deliveries (delivery_id, received_at, body) into `warehouse`.
 
     `load_id` names this load's partitions.  Give each batch its own id; running
-    again with the same id is a retry and replaces that load's partial output.
+    again with the same id is a retry, which replaces what the failed attempt
+    wrote, or does nothing if that load was committed.  The CSV dumps go to a
+    folder of the load below `csv_dir`, before the commit.
     """
+    if load_id in warehouse.committed_loads():
+        return LoadResult(warehouse, load_id)
     todo = unprocessed(warehouse, deliveries.select("delivery_id", "received_at", "body"), options)
-    parallelism = spark.sparkContext.defaultParallelism
-    if todo.rdd.getNumPartitions() < parallelism:
-        # A landed folder at scale has far more files than cores; only a small
-        # input read as one or two splits is spread out before the JSON parse.
-        todo = todo.repartition(parallelism, "delivery_id")
     parsed = warehouse.stage("parsed", parse_deliveries(todo, options), load_id)
 
     staged: dict[str, DataFrame] = {}
@@ -107,38 +108,36 @@ def load_deliveries(
     rows = staged["rows"]
     typed = typed_measurements(rows, options)
 
-    # One job proves how many distinct names each dimension sees in this batch;
-    # that bounds every lookup below and decides broadcast or shuffle.
-    names_small = {t: n <= options.max_broadcast_rows for t, n in distinct_name_counts(typed).items()}
-    attrs = {"sensors": ["applicationID", "networkID"], "data_types": [], "plot_labels": []}
-    codes = {"networks": ("networkID", "networkName"), "applications": ("applicationID", "applicationName")}
+    # The batch's distinct names, taken from the measurements once.  Their numbers
+    # bound every lookup below and decide broadcast or shuffle.
+    names = warehouse.stage("names", batch_names(typed), load_id)
+    sizes = {r["dimension"]: r["count"] for r in names.groupBy("dimension").count().collect()}
+    names_small = {t: sizes.get(t, 0) <= options.max_broadcast_rows for t in NAMED_DIMENSIONS}
     run_concurrently(
-        *[(lambda t=t, extra=extra: warehouse.append(
-            t, register_members(typed, warehouse.table(t), t, extra, names_small[t]), load_id))
-          for t, extra in attrs.items()],
-        *[(lambda t=t, c=c: warehouse.append(
-            t, register_codes(typed, warehouse.table(t), c[0], c[1]), load_id)) for t, c in codes.items()],
+        *[(lambda t=t: warehouse.append(t, register_members(names, warehouse.table(t), t, names_small[t]), load_id))
+          for t in NAMED_DIMENSIONS],
+        *[(lambda t=t: warehouse.append(t, register_codes(names, warehouse.table(t), t), load_id)) for t in CODES],
     )
 
-    dims = {t: warehouse.table(t, [load_id]) for t in attrs}
-    keyed = attach_keys(typed, dims, options, names_small).withColumn(
+    dims = {t: warehouse.table(t, [load_id]) for t in NAMED_DIMENSIONS}
+    keyed = attach_keys(typed, names, dims, options, names_small).withColumn(
         "readingID", hashed_uuid("readings", F.col("delivery_id"), F.col("msg_pos"), F.col("token_pos")))
     warehouse.append("measurement_log", keyed, load_id)
     log = warehouse.of_load("measurement_log", load_id)
 
+    dumps = []
+    if csv_dir is not None:
+        gateways = gateway_rows(parsed).drop("delivery_id", "gw_pos")
+        dumps = [lambda: csv_io.write_csv(rows.select(*SENSOR_FIELDS), f"{csv_dir}/sensorData/load_id={load_id}"),
+                 lambda: csv_io.write_csv(gateways, f"{csv_dir}/gatewayData/load_id={load_id}")]
     run_concurrently(
         lambda: warehouse.append("readings", log.select(*WAREHOUSE["readings"].fieldNames()), load_id),
         *[(lambda t=t, v=v: warehouse.append(t, log.select("readingID", "dataMessageGUID", v), load_id))
           for t, v in STATUS_TABLES.items()],
         lambda: warehouse.append("_deliveries", parsed.select(
             "delivery_id", F.col("reject_reason").isNull().alias("accepted")), load_id),
+        *dumps,
     )
     warehouse.commit(load_id)
-
-    if csv_dir is not None:
-        run_concurrently(
-            lambda: csv_io.append_csv(rows.select(*SENSOR_FIELDS), f"{csv_dir}/sensorData"),
-            lambda: csv_io.append_csv(gateway_rows(parsed).drop("delivery_id", "gw_pos"), f"{csv_dir}/gatewayData"),
-        )
     warehouse.drop_staging()
     return LoadResult(warehouse, load_id)

@@ -2,8 +2,8 @@
 
 A warehouse has an optional read-only seed (tables already loaded elsewhere,
 `<seed_dir>/<table>.parquet`) and a root folder it writes to.  Every write of a
-load goes to `<root>/<table>/load_id=<id>/`, replacing only that partition, so
-a retried load overwrites its own partial output instead of duplicating it.
+load goes to `<root>/<table>/load_id=<id>/` and replaces that folder, also when
+there is nothing to write, so a retried load leaves nothing of its earlier attempt.
 A load becomes visible when its id is written to `<root>/_commits`, after all
 of its tables: readers see seed rows plus rows of committed loads only, so a
 delivery is seen whole or not at all.  Parquet has no multi-table
@@ -65,6 +65,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def load_path(self, name: str, load_id: str) -> str:
+        return f"{self.path(name)}/{LOAD_ID}={load_id}"
+
     def staging_path(self, name: str, load_id: str) -> str:
         return f"{self.root}/_staging/{name}/{LOAD_ID}={load_id}"
 
@@ -117,7 +120,7 @@ class Warehouse:
 
     def of_load(self, name: str, load_id: str) -> DataFrame:
         """Only the rows one load wrote to a table (committed or not)."""
-        path = f"{self.path(name)}/{LOAD_ID}={load_id}"
+        path = self.load_path(name, load_id)
         if not path_exists(self.spark, path):
             return self.empty(name)
         return self.spark.read.schema(self.schema(name)).parquet(path)
@@ -125,10 +128,7 @@ class Warehouse:
     # -- writing --------------------------------------------------------------
     def append(self, name: str, df: DataFrame, load_id: str) -> None:
         """Write `df` as the load's partition of a table, replacing an earlier attempt."""
-        cols = self.schema(name).fieldNames()
-        (df.select(*cols).withColumn(LOAD_ID, F.lit(load_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_ID).parquet(self.path(name)))
+        df.select(*self.schema(name).fieldNames()).write.mode("overwrite").parquet(self.load_path(name, load_id))
 
     def stage(self, name: str, df: DataFrame, load_id: str) -> DataFrame:
         """Write an intermediate result of a load and read it back, cutting lineage."""
@@ -145,10 +145,8 @@ class Warehouse:
 
     def commit(self, load_id: str) -> None:
         """Make a load visible.  Written last, after every table of the load."""
-        (self.spark.createDataFrame([(load_id,)], f"{LOAD_ID} string")
-         .select(F.current_timestamp().alias("committed_at"), LOAD_ID)
-         .coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(LOAD_ID).parquet(self.path("_commits")))
+        (self.spark.range(1).select(F.current_timestamp().alias("committed_at"))
+         .coalesce(1).write.mode("overwrite").parquet(self.load_path("_commits", load_id)))
 
     def counts(self, names: Iterable[str]) -> dict[str, int]:
         """Row counts of tables as readers see them, in one job."""

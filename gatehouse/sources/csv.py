@@ -44,22 +44,26 @@ def append_csv(df: DataFrame, path: str) -> None:
     df.write.mode("append").options(**WRITE_OPTIONS).csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write `df` as CSV part files, each with a header, in place of what an earlier attempt left there."""
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read a CSV folder written by this module, every column as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).select(*columns)
 
 
-def export_partitioned(df: DataFrame, path: str, key: str, spread: int = 8) -> None:
+def export_partitioned(df: DataFrame, path: str, key: str) -> None:
     """Write one CSV output per value of `key`, replacing only the values present.
 
-    Rows are shuffled by (key, a hash of the row modulo `spread`), so a key that
-    holds a large share of the rows is written by `spread` tasks rather than one,
-    while each task still writes few outputs.
+    Folder names carry the value after an underscore, so a blank value has a
+    folder of its own too.  Rows are dealt out by `key`; adaptive execution
+    splits a value with very many rows over as many tasks as its size asks for.
     """
-    others = [c for c in df.columns if c != key]
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in others]), F.lit(spread))
-    (df.repartition(F.col(key), salt).sortWithinPartitions(key)
+    named = df.withColumn(key, F.concat(F.lit("_"), F.col(key)))
+    (named.hint("rebalance", key).sortWithinPartitions(key)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**WRITE_OPTIONS).partitionBy(key).csv(path))
 
@@ -68,4 +72,5 @@ def read_partitioned_text(spark: SparkSession, path: str, key: str, columns: Seq
     """Read back a folder written by export_partitioned, the split value restored as text."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns if c != key]
                           + [T.StructField(key, T.StringType())])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).select(*columns)
+    named = spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return named.withColumn(key, F.substring(key, 2, 2**31 - 1)).select(*columns)

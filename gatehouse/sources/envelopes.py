@@ -58,6 +58,17 @@ def _message_checks(options: LoadOptions) -> list[tuple[str, callable]]:
     ]
 
 
+def is_one_json_value(text: Column) -> Column:
+    """Whether a text is one JSON value and nothing else; Spark's parser stops after the first value.
+
+    In brackets, one value makes a list of one, and of two with another behind
+    it.  Text that closes the bracket early fails one of the two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    followed = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.coalesce((alone == 1) & (followed == 2), F.lit(False))
+
+
 def rejection_reason(options: LoadOptions) -> Column:
     """Why a parsed delivery must be refused whole; null when it is accepted.
 
@@ -72,6 +83,7 @@ def rejection_reason(options: LoadOptions) -> Column:
         .when(corrupt & loose["sensorMessages"].isNotNull()
               & ~F.ltrim(loose["sensorMessages"]).startswith("["),
               F.lit("sensorMessages is not an array"))
+        .when(~is_one_json_value(body), F.lit("body is not a JSON object"))
         .when(env.isNull() | (corrupt & F.col("messages").isNull()), F.lit("body is not a JSON object"))
         .when(F.col("gateway_json").isNull(), F.lit("gatewayMessage is missing"))
         .when(F.col("messages").isNull(), F.lit("sensorMessages is missing or not an array"))
@@ -100,10 +112,12 @@ def parse_deliveries(deliveries: DataFrame, options: LoadOptions) -> DataFrame:
     the rare body that parse cannot read (say, a message list holding a bare
     string) is parsed again element by element.
     """
-    env = F.from_json("body", ENVELOPE_STRUCT, {"columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE"})
+    env = F.from_json("body", ENVELOPE_STRUCT, {
+        "columnNameOfCorruptRecord": CORRUPT_COLUMN, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     parsed = deliveries.select("delivery_id", "received_at", "body", env.alias("env"))
     corrupt = F.col("env")[CORRUPT_COLUMN].isNotNull()
-    loose = F.when(corrupt, F.from_json("body", "gatewayMessage string, sensorMessages string"))
+    loose = F.when(corrupt, F.from_json("body", "gatewayMessage string, sensorMessages string",
+                                          {"allowSingleQuotes": "false"}))
     parsed = parsed.withColumn("loose", loose)
     loose_list = F.from_json(F.col("loose")["sensorMessages"], "array<string>")
     parsed = parsed.select(

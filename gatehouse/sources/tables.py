@@ -21,13 +21,17 @@ def table_path(data_dir: str, name: str) -> str:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and stream checkpoints.
 
-    This is `spark.checkpoint.dir` as the session was configured.  Only when it
-    is unset (a local session) is a fresh local folder created and registered.
+    This is `spark.checkpoint.dir` as the session was configured, or else the
+    folder given to setCheckpointDir.  A local session that has neither gets a
+    fresh local folder; on a cluster that is an error, as executors would each
+    write to a disk of their own.
     """
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = (sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+         or sc.getCheckpointDir())
     if not d:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         d = tempfile.mkdtemp(prefix="gatehouse-")
         spark.conf.set("spark.checkpoint.dir", d)
         spark.sparkContext.setCheckpointDir(d)

@@ -18,7 +18,11 @@ ENVELOPE_STEPS = [_SOURCES / "envelopes.sql"]
 CLEANING_STEPS = [_SOURCES / "envelopes.sql", _OPERATORS / "clean.sql"]
 LOAD_STEPS = [*CLEANING_STEPS, _PLANS / "loaded_measurements.sql"]
 
-# Envelope query name -> (steps it builds on, its final SELECT).
+# CTE lists over the stored readings.
+KEPT_STEPS = [_OPERATORS / "kept_readings.sql"]
+NUMBER_STEPS = [*KEPT_STEPS, _OPERATORS / "named_numbers.sql"]
+
+# Query name -> (steps it builds on, its final SELECT).
 COMPOSED = {
     "envelope_rejects": (ENVELOPE_STEPS, _SOURCES / "envelope_rejects.sql"),
     "sensor_message_rows": (ENVELOPE_STEPS, _SOURCES / "sensor_message_rows.sql"),
@@ -48,6 +52,9 @@ COMPOSED = {
     "surrogate_key_lookup": (LOAD_STEPS, _PLANS / "surrogate_key_lookup.sql"),
     "status_rows_load": (LOAD_STEPS, _PLANS / "status_rows_load.sql"),
     "load_then_dedup_counts": (LOAD_STEPS, _PLANS / "load_then_dedup_counts.sql"),
+    "air_quality_history_repair": (KEPT_STEPS, _OPERATORS / "air_quality_history_repair.sql"),
+    "hourly_sensor_rollup": (NUMBER_STEPS, _OPERATORS / "hourly_sensor_rollup.sql"),
+    "occupied_zone_conditions": ([*NUMBER_STEPS, _OPERATORS / "judged_zones.sql"], _OPERATORS / "occupied_zone_conditions.sql"),
     "gateway_daily_traffic": (ENVELOPE_STEPS, _OPERATORS / "gateway_daily_traffic.sql"),
 }
 
@@ -70,6 +77,7 @@ SQL_FILES = {
     "raw_body_archive": _SOURCES / "raw_body_archive.sql",
     "per_sensor_export": _SOURCES / "per_sensor_export.sql",
     "reporting_gaps": _OPERATORS / "reporting_gaps.sql",
+    "occupancy_periods": _OPERATORS / "occupancy_periods.sql",
     "sensor_health_latest": _OPERATORS / "sensor_health_latest.sql",
 }
 

@@ -109,3 +109,14 @@ def test_gateway_daily_traffic(spark):
     parsed = parse_deliveries(deliveries(spark, bodies), LoadOptions())
     got = {(r.gatewayID, r.deliveries, r.rejected, r.messages) for r in audit.gateway_daily_traffic(parsed).collect()}
     assert got == {("7100001", 2, 1, 2), (None, 1, 1, 0), ("g2", 1, 0, 0)}
+
+
+def test_nearly_valid_bodies_are_refused(spark):
+    """Made-up bodies that lenient parsers accept."""
+    good = body([message()])
+    bad = [good + " x", good + good, good + "," + good, good + "] x", good.replace('"', "'"),
+           body([message(dataMessageGUID=message()["dataMessageGUID"] + "\n")]), body([message(messageDate="2026-04-25 20:37:31\n")]),
+           body([message(voltage="2.9d")]), body([message(signalStrength="0x1p3")]), body([message(voltage="NaN")])]
+    src = deliveries(spark, [good, f" {good}\n", body([message(voltage=" -2.9e1 ")]), *bad])
+    refused = {r.delivery_id for r in rejects(parse_deliveries(src, LoadOptions())).collect()}
+    assert refused == set(range(4, 4 + len(bad)))

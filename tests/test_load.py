@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.options import LoadOptions
-from gatehouse.plans.load import load_deliveries
+from gatehouse.plans.batches import arrival_cuts, arrived_between
+from gatehouse.plans.load import load_deliveries, unprocessed
 from gatehouse.plans.warehouse import Warehouse
-from gatehouse.schemas import LOADED_COLUMNS, STATUS_TABLES
+from gatehouse.schemas import DELIVERIES, LOADED_COLUMNS, SENSOR_FIELDS, STATUS_TABLES
+from gatehouse.sources import csv as csv_io
+from gatehouse.sources.tables import read_table
 from tests.helpers import body, deliveries, message
 
 TABLES = ["sensors", "data_types", "plot_labels", "networks", "applications", "readings",
@@ -208,3 +214,45 @@ def test_snapshot_keeps_every_table_and_later_loads_continue(spark, scratch):
     assert snap.table("readings").count() == wh.table("readings").count()
     load_deliveries(spark, snap, deliveries(spark, _bodies()[:1], start_id=50), "l3", LoadOptions())
     assert snap.table("readings").count() == wh.table("readings").count() + 3
+
+
+def test_load_that_failed_and_is_retried_after_another_adds_nothing(spark, scratch, monkeypatch):
+    src, wh = deliveries(spark, _bodies()), Warehouse(spark, f"{scratch}/wh")
+
+    def fail(self, load_id):
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "commit", fail)
+        with pytest.raises(RuntimeError):
+            load_deliveries(spark, wh, src, "l1", csv_dir=f"{scratch}/csv")
+    load_deliveries(spark, wh, src, "l2", csv_dir=f"{scratch}/csv")
+    before = wh.counts(TABLES)
+    for _ in range(2):  # the second time l1 is committed already
+        load_deliveries(spark, wh, src, "l1", csv_dir=f"{scratch}/csv")
+        assert wh.counts(TABLES) == before and before["readings"] == 5
+        assert csv_io.read_csv_text(spark, f"{scratch}/csv/sensorData", SENSOR_FIELDS).count() == 5
+
+
+def test_batches_part_deliveries_that_arrived_together(spark):
+    one_time = datetime(2026, 4, 1)
+    src = spark.createDataFrame([(i, one_time, "") for i in range(40)] + [(99, datetime(2026, 4, 2), "")], DELIVERIES)
+    cuts = arrival_cuts(src, 4)
+    parts = [[r.delivery_id for r in arrived_between(src, a, b).collect()] for a, b in zip([None, *cuts], [*cuts, None])]
+    assert len(parts) == 4 and all(parts) and sorted(sum(parts, [])) == [*range(40), 99]
+
+
+def test_batches_skip_files_by_arrival(spark, small_dir):
+    src = read_table(spark, small_dir, "deliveries")
+    plan = arrived_between(src, *arrival_cuts(src, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(received_at" in plan and "LessThanOrEqual(received_at" in plan
+
+
+def test_bodies_never_cross_a_shuffle(spark, scratch):
+    """Also if the ledger of processed deliveries is too large to broadcast."""
+    src, wh = deliveries(spark, _bodies()), Warehouse(spark, f"{scratch}/wh")
+    load_deliveries(spark, wh, src.where("delivery_id < 3"), "l1")
+    plan = unprocessed(wh, src, LoadOptions(max_broadcast_rows=0))
+    assert sorted(r.delivery_id for r in plan.collect()) == [3, 4]
+    exchanges = [x for x in plan._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in x]
+    assert not any("body" in x for x in exchanges)

@@ -29,14 +29,14 @@ def test_csv_round_trip_keeps_blanks_and_nulls(spark, scratch):
 
 
 def test_per_sensor_export_replaces_only_exported_sensors(spark, scratch):
-    df = spark.createDataFrame([("A, one", "1"), ("A, one", "2"), ("B/two ", "3"), ("c%3", "4")],
+    df = spark.createDataFrame([("A, one", "1"), ("A, one", "2"), ("B/two ", "3"), ("c%3", "4"), ("", "5")],
                                "sensorName string, v string")
     path = f"{scratch}/by_sensor"
-    csv_io.export_partitioned(df, path, "sensorName", spread=2)
+    csv_io.export_partitioned(df, path, "sensorName")
     csv_io.export_partitioned(spark.createDataFrame([("B/two ", "9")], "sensorName string, v string"),
                               path, "sensorName")
     back = csv_io.read_partitioned_text(spark, path, "sensorName", ["sensorName", "v"])
-    assert sorted(map(tuple, back.collect())) == [("A, one", "1"), ("A, one", "2"), ("B/two ", "9"), ("c%3", "4")]
+    assert sorted(map(tuple, back.collect())) == [("", "5"), ("A, one", "1"), ("A, one", "2"), ("B/two ", "9"), ("c%3", "4")]
 
 
 def test_archive_round_trip_and_replay(spark, scratch):

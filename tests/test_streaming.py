@@ -57,10 +57,10 @@ def test_attempt_stream_equals_merge(spark, scratch):
                                   "ipAddress string, ipID string, ipName string, ipDescription string")
     prior = spark.createDataFrame([("9.9.9.9", 1)], "IPAddress string, Attempts long")
     for _ in range(2):
-        q = attempt_counter_stream(spark, landing, allow, f"{scratch}/deltas", f"{scratch}/ckpt",
+        q = attempt_counter_stream(spark, landing, allow, prior, f"{scratch}/attempts", f"{scratch}/ckpt",
                                    max_files_per_trigger=1)
         q.awaitTermination()
-    got = {r.IPAddress: r.Attempts for r in current_attempts(spark, prior, f"{scratch}/deltas").collect()}
+    got = {r.IPAddress: r.Attempts for r in current_attempts(spark, prior, f"{scratch}/attempts").collect()}
     want = {r.IPAddress: r.Attempts for r in access.merge_attempts(
         prior, access.unlisted_counts(access.allowlist_status(events, allow))).collect()}
     assert got == want == {"9.9.9.9": 4, "8.8.8.8": 1, None: 1}
@@ -81,6 +81,18 @@ def test_new_checkpoint_never_overwrites_earlier_loads(spark, scratch):
     assert wh.table("readings").count() == batch.warehouse.table("readings").count()
 
 
+def test_attempt_batch_stopped_midway_counts_once(spark, scratch):
+    """A version that a stopped batch left behind is replaced when the batch runs again."""
+    events = spark.createDataFrame([(i, datetime(2026, 2, 2, 0, 0, i), "9.9.9.9") for i in range(4)],
+                                   "event_id long, event_time timestamp_ntz, event string")
+    events.coalesce(1).write.parquet(f"{scratch}/events")
+    allow = spark.createDataFrame([], "ipAddress string, ipID string, ipName string, ipDescription string")
+    prior = spark.createDataFrame([("9.9.9.9", 10)], "IPAddress string, Attempts long")
+    spark.createDataFrame([("9.9.9.9", 12)], prior.schema).write.parquet(f"{scratch}/attempts/version=0")
+    attempt_counter_stream(spark, f"{scratch}/events", allow, prior, f"{scratch}/attempts", f"{scratch}/ckpt").awaitTermination()
+    assert [tuple(r) for r in current_attempts(spark, prior, f"{scratch}/attempts").collect()] == [("9.9.9.9", 14)]
+
+
 def test_attempt_streams_on_new_checkpoints_add_up(spark, scratch):
     rows = [(i, datetime(2026, 2, 2, 0, 0, i), "9.9.9.9") for i in range(6)]
     events = spark.createDataFrame(rows, "event_id long, event_time timestamp_ntz, event string")
@@ -89,10 +101,10 @@ def test_attempt_streams_on_new_checkpoints_add_up(spark, scratch):
     allow = spark.createDataFrame([], "ipAddress string, ipID string, ipName string, ipDescription string")
     prior = spark.createDataFrame([], "IPAddress string, Attempts long")
     for part in ["a", "b"]:
-        attempt_counter_stream(spark, f"{scratch}/{part}", allow, f"{scratch}/deltas",
+        attempt_counter_stream(spark, f"{scratch}/{part}", allow, prior, f"{scratch}/attempts-{part}",
                                f"{scratch}/ckpt-{part}").awaitTermination()
-    assert {r.IPAddress: r.Attempts for r in current_attempts(spark, prior, f"{scratch}/deltas").collect()} == \
-        {"9.9.9.9": 6}
+        prior = current_attempts(spark, prior, f"{scratch}/attempts-{part}")
+    assert {r.IPAddress: r.Attempts for r in prior.collect()} == {"9.9.9.9": 6}
 
 
 def test_stream_jobs_read_folder_tables(spark, scratch, small_dir):
