@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.operators import access, audit, clean, health, history, maintenance, reports
-from gatehouse.operators.dimensions import pattern_lookup
+from gatehouse.operators.dimensions import NAMED_DIMENSIONS, pattern_lookup
 from gatehouse.operators.joins import small_side
 from gatehouse.options import BROADCAST_ROWS, DEFAULT_AQ_LABELS, LoadOptions
 from gatehouse.plans.batches import arrival_cuts, arrived_between
@@ -248,7 +248,7 @@ def pattern_name_lookup(spark: SparkSession, data_dir: str, against: str = "give
 
 def _load_in_batches(spark: SparkSession, data_dir: str, job: str, batches: int) -> Warehouse:
     """A new warehouse that all deliveries are loaded into, in successive batches by arrival."""
-    wh = Warehouse(spark, f"{new_run_dir(spark, job)}/warehouse", seed_dir=data_dir)
+    wh = Warehouse(spark, f"{new_run_dir(spark, job)}/warehouse", data_dir, NAMED_DIMENSIONS)
     deliveries = read_table(spark, data_dir, "deliveries")
     cuts = arrival_cuts(deliveries, batches)
     for b, (low, high) in enumerate(zip([None, *cuts], [*cuts, None])):
@@ -290,8 +290,7 @@ def envelope_stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reload_same_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table counts after loading all deliveries once and again; they must agree."""
-    run = new_run_dir(spark, "reload_same_deliveries")
-    wh = Warehouse(spark, f"{run}/warehouse", seed_dir=data_dir)
+    wh = Warehouse(spark, f"{new_run_dir(spark, 'reload_same_deliveries')}/warehouse", data_dir, NAMED_DIMENSIONS)
     deliveries = read_table(spark, data_dir, "deliveries")
     load_deliveries(spark, wh, deliveries, "load-0001", _options())
     once = wh.counts(LOADED_TABLES)

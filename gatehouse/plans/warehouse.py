@@ -50,12 +50,16 @@ LOAD_ID = "load_id"
 
 
 class Warehouse:
-    """Tables of one warehouse: seed rows plus committed loads under `root`."""
+    """Tables of one warehouse: seed rows plus committed loads under `root`.
 
-    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
+    `seeds` names the tables of `seed_dir` that the warehouse starts from.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None, seeds: Iterable[str] = SEEDED):
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed_dir = seed_dir
+        self.seeds = frozenset(seeds)
         self._staged: set[str] = set()
 
     # -- layout ---------------------------------------------------------------
@@ -83,7 +87,7 @@ class Warehouse:
         if self.seed_dir is None:
             return None
         cols = self.schema(name).fieldNames()
-        if name in SEEDED and path_exists(self.spark, table_path(self.seed_dir, name)):
+        if name in self.seeds and path_exists(self.spark, table_path(self.seed_dir, name)):
             return read_table(self.spark, self.seed_dir, name).select(*cols)
         if name in ("networks", "applications"):
             # The code tables start as the codes the seeded sensors use.

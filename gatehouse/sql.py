@@ -45,7 +45,8 @@ COMPOSED = {
     "pattern_name_lookup": (LOAD_STEPS, _OPERATORS / "pattern_name_lookup.sql"),
     "register_networks": (CLEANING_STEPS, _PLANS / "register_networks.sql"),
     "register_applications": (CLEANING_STEPS, _PLANS / "register_applications.sql"),
-    "reload_same_deliveries": (LOAD_STEPS, _PLANS / "reload_same_deliveries.sql"),
+    "reload_same_deliveries": ([*LOAD_STEPS, _PLANS / "loaded_counts.sql"], _PLANS / "reload_same_deliveries.sql"),
+    "warehouse_snapshot": ([*LOAD_STEPS, _PLANS / "loaded_counts.sql"], _PLANS / "warehouse_snapshot.sql"),
     "register_sensors": (LOAD_STEPS, _PLANS / "register_sensors.sql"),
     "register_data_types": (LOAD_STEPS, _PLANS / "register_data_types.sql"),
     "register_plot_labels": (LOAD_STEPS, _PLANS / "register_plot_labels.sql"),
