@@ -244,7 +244,9 @@ def test_batches_part_deliveries_that_arrived_together(spark):
 
 def test_batches_skip_files_by_arrival(spark, small_dir):
     src = read_table(spark, small_dir, "deliveries")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")  # else the plan shows only the first filters
     plan = arrived_between(src, *arrival_cuts(src, 3))._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "GreaterThanOrEqual(received_at" in plan and "LessThanOrEqual(received_at" in plan
 
 
