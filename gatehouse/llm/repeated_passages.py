@@ -1,8 +1,11 @@
 """Passages that repeat across documents, by sliding spans of sentences.
 
-Every run of consecutive sentences in every document is hashed.  A run found
-again anywhere is a repeat; all but its first occurrence are removed, with
-overlapping and adjoining runs joined into one span.
+Every run of consecutive sentences in every document is hashed.  A run grows
+from its first sentence until it has enough words, so short lines count as well.
+Long sentences are cut at places that the words around them fix: a passage that
+begins or ends inside a sentence, or has no full stops, has the same cuts wherever
+it stands.  A run found again anywhere is a repeat; all but its first occurrence
+are removed, with overlapping and adjoining runs joined into one span.
 """
 
 from __future__ import annotations
@@ -12,69 +15,113 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatehouse.llm.near_copies import WordHashes, mixed
 from gatehouse.sources.tables import new_run_dir
 
 # A sentence: up to its closing marks, or the end of its line.
 _SENTENCE = re.compile(r"[^\s.!?][^.!?\n]*[.!?]*|[.!?]+")
-_find_words = re.compile(r"\w+").findall
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+_words_and_gaps = re.compile(r"\w+|\W+").findall
+_starts_with_word = re.compile(r"\w").match
+_word_hashes = WordHashes()
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def sentence_runs(text: str, sentences: int, words: int) -> tuple[np.ndarray, ...]:
-    """Hashes of the runs of `sentences` sentences with at least `words` words; each run's first sentence, start and end.
+def _over_windows(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """`pick` (minimum or maximum) over each `width` values in a row."""
+    n = len(values) - width + 1
+    out = values[:n].copy()
+    for k in range(1, width):
+        pick(out, values[k:k + n], out=out)
+    return out
 
+
+def piece_starts(hashes: np.ndarray, opens: np.ndarray, longest: int) -> np.ndarray:
+    """The words that begin a piece: a sentence's first word, and others so that no piece has over `longest` words.
+
+    Of any `longest` words in a row without a sentence's first word, the one with the least hash of itself and the
+    word before begins a piece.  So words further than that from a passage's ends are cut alike wherever it stands.
+    """
+    n = len(hashes)
+    order = mixed(hashes + np.roll(hashes, 1) * np.uint64(_BASE)) | np.uint64(1)
+    order[opens] = 0
+    least = np.zeros(n + longest - 1, np.uint64)
+    if n >= longest:
+        least[longest - 1:n] = _over_windows(np.minimum, order, longest)
+    return np.flatnonzero(_over_windows(np.maximum, least, longest) == order)
+
+
+def sentence_runs(text: str, words: int, longest: int) -> tuple[np.ndarray, ...]:
+    """Hashes of the runs of sentences, or pieces of long ones, with `words` words; each run's first and last piece, start and end.
+
+    A run grows from its first piece on, or from a sentence's end back, until it has `words` words.
     Sentences without a word are passed over.  Case, marks and white space make no difference.
     """
-    hashes, starts, ends, sizes = [], [], [], [0]
-    for m in _SENTENCE.finditer(text.lower()):
-        found = _find_words(m[0])
-        if found:
-            hashes.append(xxhash.xxh3_64_intdigest(" ".join(found)))
-            starts.append(m.start())
-            ends.append(m.end())
-            sizes.append(sizes[-1] + len(found))
-    n = len(hashes) - sentences + 1
-    if n < 1:
-        return (np.zeros(0, np.int64),) * 4
-    h, run = np.array(hashes, np.uint64), np.zeros(n, np.uint64)
-    for k in range(sentences):
-        run = (run ^ (run >> np.uint64(29))) * _MIX + h[k:k + n]
-    first = np.flatnonzero(np.array(sizes[sentences:]) - np.array(sizes[:-sentences]) >= words)
-    return run[first].view(np.int64), first, np.array(starts)[first], np.array(ends)[first + sentences - 1]
-
-
-def _runs(sentences: int, words: int):
+    # The one letter that gets longer in lower case would shift all places behind it.
+    text = text.replace("\u0130", "i").lower()
+    parts = _words_and_gaps(text)
+    a_word = slice(0 if _starts_with_word(text) else 1, None, 2)
+    found = parts[a_word]
+    n = len(found)
+    if n < words:
+        return (np.zeros(0, np.int64),) * 5
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    ends = np.cumsum(lengths)
+    starts, ends = (ends - lengths)[a_word], ends[a_word]
+    places = np.array([m.span() for m in _SENTENCE.finditer(text)])
+    opens = np.searchsorted(starts, places[:, 0])
+    worded = opens < np.append(opens[1:], n)
+    opens, places = opens[worded], places[worded]
+    starts[opens], ends[np.append(opens[1:], n) - 1] = places.T
+    h = np.fromiter(map(_word_hashes.__getitem__, found), np.uint64, n)
+    cuts = np.append(piece_starts(h, opens, longest), n)
+    first = np.flatnonzero(cuts[:-1] + words <= n)
+    closes = np.searchsorted(cuts, np.append(opens[1:], n))
+    closes = closes[cuts[closes] >= words]
+    last = np.searchsorted(cuts, cuts[first] + words)
+    back = np.searchsorted(cuts, cuts[closes] - words, "right") - 1
+    first, last = np.divmod(np.unique(np.concatenate([first * len(cuts) + last, back * len(cuts) + closes])), len(cuts))
+    # A run's hash is a polynomial of its words' hashes, from sums over the text's beginnings.
+    powers, inverses = (np.cumprod(np.full(n, x, np.uint64)) for x in (_BASE, _INVERSE))
+    sums = np.append(np.uint64(0), np.cumsum(h * powers))
+    i, j = cuts[first], cuts[last]
+    hashes = mixed((sums[j] - sums[i]) * inverses[i])
+    return hashes.view(np.int64), first, last - 1, starts[i], ends[j - 1]
+
+
+def _runs(words: int, longest: int):
     """(id, text) to a row for each run, with whether the same text had it before."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             of, parts = [], []
             for row, text in enumerate(b.column(1).to_pylist()):
-                run, first, start, end = sentence_runs(text, sentences, words)
+                run, *places = sentence_runs(text, words, longest)
                 again = np.ones(len(run), bool)
                 again[np.unique(run, return_index=True)[1]] = False
                 of.append(np.full(len(run), row))
-                parts.append((run, first, start, end, again))
+                parts.append((run, *places, again))
             if parts:
                 columns = [np.concatenate(c) for c in zip(*parts)]
-                types = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
+                types = [pa.int64(), *[pa.int32()] * 4, pa.bool_()]
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0).take(pa.array(np.concatenate(of))), *(pa.array(c).cast(t) for c, t in zip(columns, types))],
-                    ["id", "run", "sentence", "start", "end", "again"])
+                    ["id", "run", "first", "last", "start", "end", "again"])
 
     return find
 
 
-def repeated_spans(docs: DataFrame, *, sentences: int = 2, words: int = 16, id_col: str = "doc_id",
+def repeated_spans(docs: DataFrame, *, words: int = 16, longest: int = 9, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """The spans to remove: id, start and end (characters, end exclusive), and first_id, where the span's first run stays.
 
-    A run has `sentences` sentences with at least `words` words together.  Its
-    first occurrence is the earliest in the document with the smallest id.
+    A run has at least `words` words, in whole sentences or, where these have
+    over `longest` words, pieces of them.  Every passage of 4 * `longest` +
+    `words` - 2 words (50) holds a whole run, wherever it begins and ends.  A
+    run's first occurrence is the earliest in the document with the smallest id.
     Null, empty and shorter texts have no runs.  Rows with equal ids count as
     copies of one document, which do not repeat each other; rows with null ids
     are left out.  Other columns are ignored.
@@ -83,17 +130,17 @@ def repeated_spans(docs: DataFrame, *, sentences: int = 2, words: int = 16, id_c
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    texts.mapInArrow(_runs(sentences, words), f"id {id_type}, run long, sentence int, start int, end int, again boolean").write.parquet(path)
+    texts.mapInArrow(_runs(words, longest), f"id {id_type}, run long, first int, last int, start int, end int, again boolean").write.parquet(path)
     runs = spark.read.parquet(path)
 
     first = (runs.groupBy("run").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
     repeats = runs.join(first, "run").where("again or id != first_id")
     # Runs that overlap or touch make one span: a span begins where no earlier run reaches.
-    order = Window.partitionBy("id").orderBy("sentence", "start")
-    gap = F.col("sentence") - F.lag("sentence").over(order) > sentences
+    order = Window.partitionBy("id").orderBy("first", "last", "start")
+    gap = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
     marked = repeats.withColumn("begins", F.coalesce(gap, F.lit(True)).cast("int"))
     spans = marked.withColumn("span", F.sum("begins").over(order)).groupBy("id", "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", "sentence").alias("first_id"))
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", F.struct("first", "last")).alias("first_id"))
     return spans.select(F.col("id").alias(id_col), "start", "end", "first_id")
 
 
