@@ -17,6 +17,7 @@ from gatehouse.llm.packing import pack_documents
 from gatehouse.llm.personal_data import KINDS, count_kind, listed, personal_data
 from gatehouse.llm.repeated_passages import repeated_spans
 from gatehouse.llm.tokens import token_counts
+from gatehouse.llm.vector_codes import codebook_digest, compress_vectors
 from gatehouse.sources.tables import read_table
 
 
@@ -87,3 +88,10 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 7, 2)
     scored = score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 numbers below 64, with its squared error and the codebooks' digest."""
+    coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
+    return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error",
+                        F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"))
