@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatehouse.llm.byte_model import score_texts
+from gatehouse.llm.collocations import collocations
 from gatehouse.llm.exact_copies import mark_copies
 from gatehouse.llm.hamming_search import nearest_codes
 from gatehouse.llm.language import fit_languages, in_fold, language_of
+from gatehouse.llm.licenses import license_notices
 from gatehouse.llm.mixing import mix_sources
 from gatehouse.llm.near_copies import near_copy_groups
 from gatehouse.llm.packing import pack_documents
@@ -95,3 +97,20 @@ def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     coded, codebooks = compress_vectors(read_table(spark, data_dir, "embeddings"))
     return coded.select(F.col("id").alias("vec_id"), "code", "error", "label_error",
                         F.lit(codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two to four words that most belong together."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in words and the licenses that it names, by set phrases alone and with notices' wording."""
+    found = license_notices(read_table(spark, data_dir, "documents"))
+    strict = F.filter("found", lambda f: f["strict"])
+    labels = lambda notices: F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda f: f["label"]))), ",")
+    place = lambda pick: pick(F.transform(strict, lambda f: f["start"])).cast("long")
+    return found.select(F.col("id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), F.size(strict).cast("long").alias("n_base"),
+                        place(F.array_min).alias("first_word"), place(F.array_max).alias("last_word"),
+                        labels(strict).alias("base_labels"), labels(F.col("found")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("found", lambda f: f["score"])), F.lit(0.0)).alias("score"))
