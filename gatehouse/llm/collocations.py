@@ -9,6 +9,11 @@ time.  A spilled run is sorted, so windows with the same first words are
 neighbours and their counts add up to those of every shorter phrase.  Runs are
 cut by a hash of the whole phrase, so that each share of phrases is merged by
 itself and no common word or pair makes one task do more than the others.
+
+Words and pairs are counted first.  A longer phrase is frequent only if all its
+pairs are, so the second reading counts windows no further than frequent pairs
+reach, which leaves little of most texts.  Tasks know the frequent pairs by a
+bitmap of bounded size; pairs that it takes for frequent by mistake cost time only.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,21 +48,26 @@ class WordNumbers(dict):
         self.trie, self.lang = trie, lang
 
     def __missing__(self, word: bytes) -> int:
-        n = self[word] = len(self.trie.words)
+        n, end = len(self.trie.words), word + b"\t" + self.lang
+        self[word] = n
         self.trie.words.append(word)
-        self.trie.ends.append(word + b"\t" + self.lang)
+        self.trie.ends.append(end)
+        self.trie.hashes.append(xxhash.xxh64_intdigest(end, 42))  # as Spark's xxhash64
         return n
 
 
 class PhraseTrie:
-    """Counts windows of words and gives them off as sorted runs when there are too many."""
+    """Counts windows of `shortest` to `longest` words and gives them off as sorted runs when there are too many.
+
+    Windows go on only where `pairs`, a bitmap by hash of a pair, has a bit.
+    """
 
-    def __init__(self, longest: int, room: int, burst: int) -> None:
-        self.longest, self.room, self.burst = longest, room, burst
+    def __init__(self, shortest: int, longest: int, pairs: np.ndarray | None, room: int, burst: int) -> None:
+        self.shortest, self.longest, self.pairs, self.room, self.burst = shortest, longest, pairs, room, burst
         self.forget_words()
 
     def forget_words(self) -> None:
-        self.words, self.ends, self.numbers = [b""], [b""], {}
+        self.words, self.ends, self.hashes, self.numbers = [b""], [b""], [0], {}
         self.containers: list[Counter] = [Counter()]
         self.container_of = np.zeros(1, np.int32)  # by the number of the first word
 
@@ -71,12 +82,17 @@ class PhraseTrie:
 
     def add(self, words: np.ndarray) -> None:
         """Count the window at each word."""
-        columns = [words]
-        for k in range(1, self.longest):
-            after = np.zeros_like(words)
-            after[:-k or None] = words[k:]
-            columns.append(after * (columns[-1] != 0))
-        windows = np.stack(columns, 1)[words != 0]
+        goes_on = np.r_[(words[:-1] != 0) & (words[1:] != 0), False]
+        if self.pairs is not None:
+            hashes = np.array(self.hashes, np.uint64)[words]
+            bit = pair_bit(hashes[:-1], hashes[1:], 8 * len(self.pairs))
+            goes_on[:-1] &= (self.pairs[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        columns, reached = [words], np.arange(len(words))
+        for _ in range(1, self.longest):
+            on = (columns[-1] != 0) & goes_on[reached]
+            reached = reached + on
+            columns.append(np.where(on, words[reached], 0))
+        windows = np.stack(columns, 1)[columns[self.shortest - 1] != 0]
         if len(self.container_of) < len(self.words):  # new words go to the last container
             self.container_of = np.pad(self.container_of, (0, 2 * len(self.words)), constant_values=len(self.containers) - 1)
         place = self.container_of[windows[:, 0]]
@@ -109,11 +125,11 @@ class PhraseTrie:
         self.containers.append(halves[1])
 
     def full(self) -> bool:
-        return sum(map(len, self.containers)) > self.room or len(self.words) > self.room
+        return sum(map(len, self.containers)) > self.room or len(self.words) > self.room // 2
 
     def spill(self, everything: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """Phrases with their language, their hashes and counts, of the largest containers or of all."""
-        everything = everything or len(self.words) > self.room
+        everything = everything or len(self.words) > self.room // 2
         left, chosen = sum(map(len, self.containers)), []
         for n in sorted(range(len(self.containers)), key=lambda n: -len(self.containers[n])):
             if everything or left > self.room // 2:
@@ -124,7 +140,7 @@ class PhraseTrie:
         for n in chosen:
             self.containers[n] = Counter()
         words, ends = pa.array(self.words, pa.binary()), pa.array(self.ends, pa.binary())
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self.ends), np.uint64, len(self.ends))
+        hashes = np.array(self.hashes, np.uint64)
         by_text = np.empty(len(words), np.int32)
         by_text[pc.sort_indices(words).to_numpy()] = np.arange(len(words))
         order = np.lexsort([by_text[windows[:, k]] for k in reversed(range(self.longest))])
@@ -139,6 +155,8 @@ class PhraseTrie:
             starts = np.flatnonzero(change)
             joined = (joined ^ hashes[column]) * _MIX
             joined ^= joined >> np.uint64(29)
+            if k + 1 < self.shortest:
+                continue
             sums = np.add.reduceat(counts, starts) if len(starts) else counts
             real = column[starts] != 0
             starts = starts[real]
@@ -151,6 +169,11 @@ class PhraseTrie:
         return pa.concat_arrays(phrases), np.concatenate(keys), np.concatenate(totals)
 
 
+def pair_bit(first: np.ndarray, second: np.ndarray, bits: int) -> np.ndarray:
+    """The place of pairs of words, by the words' hashes, in a bitmap whose size is a power of two."""
+    return (first ^ (second >> np.uint64(1))) & np.uint64(bits - 1)
+
+
 def _runs(phrases: pa.Array, keys: np.ndarray, counts: np.ndarray, shares: int) -> pa.RecordBatch:
     """One row (share, lengths, phrases, counts), packed, for each share of the phrases."""
     share = (keys % np.uint64(shares)).astype(np.int64)
@@ -167,12 +190,15 @@ def _runs(phrases: pa.Array, keys: np.ndarray, counts: np.ndarray, shares: int)
                                       ["share", "lengths", "phrases", "counts"])
 
 
-def _counted(longest: int, shares: int, room: int = 700_000, burst: int = 50_000, words_at_once: int = 200_000) -> Callable:
+def _counted(shortest: int, longest: int, shares: int, pairs: Broadcast | None = None, room: int = 500_000, burst: int = 50_000,
+             words_at_once: int = 200_000) -> Callable:
     """(lang, text as bytes) to packed runs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie, totals, waiting, n = PhraseTrie(longest, room, burst), Counter(), [], 0
+        bitmap = pairs and np.frombuffer(pairs.value, np.uint8)
+        trie, totals, waiting, n = PhraseTrie(shortest, longest, bitmap, room, burst), Counter(), [], 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for row in zip(batch.column(0), batch.column(1)):
+                lang, text = (value.as_py() for value in row)
                 words = trie.word_numbers(text, lang)
                 totals[lang] += int(np.count_nonzero(words))
                 waiting.append(words)
@@ -185,7 +211,7 @@ def _counted(longest: int, shares: int, room: int = 700_000, burst: int = 50_000
         if waiting:
             trie.add(np.concatenate(waiting))
         yield _runs(*trie.spill(everything=True), shares)
-        langs = list(totals)  # a phrase without words stands for all words of its language
+        langs = list(totals) if shortest == 1 else []  # a phrase without words stands for all words of its language
         yield _runs(pa.array([b"\t" + lang for lang in langs], pa.binary()),
                     np.fromiter(map(xxhash.xxh3_64_intdigest, langs), np.uint64, len(langs)),
                     np.array([totals[lang] for lang in langs], np.int64), shares)
@@ -214,17 +240,43 @@ def frequent_phrases(docs: DataFrame, *, longest: int = 4, least: int = 30, lang
     count as a-z; words are what spaces and tabs divide, and phrases lie between
     punctuation marks and line ends.  A null language is `und`; null and empty texts have no
     words, and repeated rows count as often as they come.  Other columns are ignored.
-    Phrases are merged in as many shares as `share_bytes` goes into the texts' size.
+    Phrases are merged in as many shares as `share_bytes` goes into the texts' size.  The result is a table in the shared folder.
     """
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).cast("binary").alias("lang"),
                         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
-    runs = texts.mapInArrow(_counted(longest, 16 + size // share_bytes), "share long, lengths binary, phrases binary, counts binary")
-    merged = runs.groupBy("share").applyInArrow(_merged(least), "phrase string, n long")
-    cut = F.instr("phrase", "\t")
-    phrase = F.substring(F.col("phrase"), F.lit(1), cut - 1)
-    return merged.select(F.substring(F.col("phrase"), cut + 1, F.length("phrase")).alias("lang"), phrase.alias("phrase"),
-                         F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "n")
+
+    def counted(shortest: int, longest: int, pairs: Broadcast | None = None) -> DataFrame:
+        runs = texts.mapInArrow(_counted(shortest, longest, 16 + size // share_bytes, pairs),
+                                "share long, lengths binary, phrases binary, counts binary")
+        merged = runs.groupBy("share").applyInArrow(_merged(least), "phrase string, n long")
+        cut = F.instr("phrase", "\t")
+        phrase = F.substring(F.col("phrase"), F.lit(1), cut - 1)
+        rows = merged.select(F.substring(F.col("phrase"), cut + 1, F.length("phrase")).alias("lang"), phrase.alias("phrase"),
+                             F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " "))).alias("words"), "n")
+        rows.write.parquet(f"{folder}/{longest}")
+        return spark.read.parquet(f"{folder}/{longest}")
+
+    short = counted(1, min(2, longest))
+    if longest < 3:
+        return short
+    pairs = spark.sparkContext.broadcast(_pair_bitmap(short.where("words = 2")))
+    return short.unionByName(counted(3, longest, pairs))
+
+
+def _pair_bitmap(pairs: DataFrame, most_bits: int = 1 << 28) -> bytes:
+    """A bit for each pair of words: 16 to 32 times as many bits as pairs, but at most `most_bits` (32 MB)."""
+    bits = min(most_bits, 1 << max(15, (16 * pairs.count()).bit_length()))
+    first, second = (F.xxhash64(F.concat_ws("\t", F.get(F.split("phrase", " "), F.lit(i)), "lang")) for i in (0, 1))
+    bit = first.bitwiseXOR(F.shiftrightunsigned(second, 1)).bitwiseAND(bits - 1)
+    # Spark's bitmaps have 2**15 bits each.
+    maps = (pairs.select(F.shiftright(bit, 15).alias("number"), bit.bitwiseAND((1 << 15) - 1).alias("bit"))
+            .groupBy("number").agg(F.bitmap_construct_agg("bit").alias("map")).collect())
+    out = bytearray(bits // 8)
+    for r in maps:
+        out[r.number << 12:(r.number + 1) << 12] = r.map
+    return bytes(out)
 
 
 def _part(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -275,7 +327,5 @@ def scored_collocations(phrases: DataFrame, *, top: int = 2000, inside: int = 80
 
 
 def collocations(docs: DataFrame, **options) -> DataFrame:
-    """The documents' collocations; frequent phrases are written to the shared folder first.  See both functions above."""
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "phrases")
-    frequent_phrases(docs, **options).write.parquet(path)
-    return scored_collocations(spark.read.parquet(path))
+    """The documents' collocations, by both functions above."""
+    return scored_collocations(frequent_phrases(docs, **options))

@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
-from gatehouse.llm.collocations import _counted, _merged, collocations, frequent_phrases, scored_collocations
+from gatehouse.llm.collocations import _counted, _merged, _pair_bitmap, collocations, frequent_phrases, pair_bit, scored_collocations
 from tests.llm.samples import ODD, documents
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -70,7 +72,7 @@ def test_collocations_equal_plain_counts(spark):
 def test_spills_and_bursts_lose_nothing(room, burst):
     rows = texts(random.Random(room), 200)
     batch = pa.RecordBatch.from_arrays([pa.array([(r[2] or "und").encode() for r in rows]), pa.array([r[1].encode() for r in rows])], ["lang", "text"])
-    runs = pa.Table.from_batches(list(_counted(4, 5, room, burst, words_at_once=100)(iter([batch]))))
+    runs = pa.Table.from_batches(list(_counted(1, 4, 5, None, room, burst, words_at_once=100)(iter([batch]))))
     got = {}
     for share in set(runs["share"].to_pylist()):
         part = _merged(1)(runs.filter(pa.compute.equal(runs["share"], share)))
@@ -80,6 +82,15 @@ def test_spills_and_bursts_lose_nothing(room, burst):
     assert got == {f"{' '.join(p)}\t{lang}": n for (lang, p), n in all_phrases(rows).items() if n or not p}
 
 
+def test_the_bitmap_has_every_pair(spark):
+    words = ["a", "é", "", "𝔘x"]
+    pairs = spark.createDataFrame([("en", f"{a} {b}") for a in words for b in words], "lang string, phrase string")
+    bitmap = np.frombuffer(_pair_bitmap(pairs), np.uint8)
+    h = np.array([xxhash.xxh64_intdigest(f"{w}\ten".encode(), 42) for w in words], np.uint64)
+    bits = {int(pair_bit(a, b, 8 * len(bitmap))) for a in h for b in h}
+    assert set(np.flatnonzero(np.unpackbits(bitmap, bitorder="little")).tolist()) == bits
+
+
 def test_scores_are_exact_for_huge_counts(spark):
     n = 3 * 10**17
     rows = [("en", "", 0, 4 * n), ("en", "a", 1, n + 7), ("en", "b", 1, n + 1), ("en", "a b", 2, n)]
