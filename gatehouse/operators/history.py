@@ -3,11 +3,12 @@ occupancy periods and conditions in occupied zones."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatehouse.functions.columns import parse_double
+from gatehouse.functions.columns import EPOCH, epoch_seconds, parse_double
 from gatehouse.operators.joins import patch_overlay, small_side
+from gatehouse.operators.sequences import saved, with_last, with_total
 from gatehouse.options import BROADCAST_ROWS
 from gatehouse.schemas import READING_KEY
 
@@ -18,13 +19,6 @@ PARTICULATES = {"head": ["?g/m^3", "µg/m^3"], "pm1": ["PM1"], "pm25": ["PM2.5"]
 
 MOTION = "MotionDetect"
 
-EPOCH = "1970-01-01 00:00:00"
-
-
-def epoch_seconds(at: Column) -> Column:
-    """Seconds since 1970 of a timestamp without time zone."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH).cast("timestamp_ntz"), at)
-
 
 def repaired_air_quality(readings: DataFrame, plot_labels: DataFrame) -> DataFrame:
     """`readings` with the values of unrepaired air-quality messages moved to where they belong.
@@ -54,7 +48,8 @@ def repaired_air_quality(readings: DataFrame, plot_labels: DataFrame) -> DataFra
 
     patch = old.select(*READING_KEY, *[c for c in MESSAGE if c not in READING_KEY], "role").join(moved, MESSAGE).select(
         *READING_KEY, place("rawData", "pm25", "head", "pm1"), place("dataValue", "head", "pm1", "pm25"))
-    return patch_overlay(patch, readings, READING_KEY).select(*readings.columns)
+    patch = small_side(saved(patch, "air-quality-patch"), BROADCAST_ROWS)
+    return patch_overlay(patch, readings, READING_KEY, how="left").select(*readings.columns)
 
 
 def named_numbers(readings: DataFrame, sensors: DataFrame, data_types: DataFrame, plot_labels: DataFrame) -> DataFrame:
@@ -81,17 +76,17 @@ def occupancy_periods(readings: DataFrame, data_types: DataFrame, max_gap_second
     """Runs of motion reports of each motion sensor with no report without motion, and no longer pause, between them.
 
     Readings are first reduced to one report per sensor and second, so a
-    sensor's history is bounded by the clock, however often it was loaded.
+    sensor's history is bounded by the clock, however often it was loaded, and
+    then taken in spans of time, so that no task orders a whole history.
     """
     motion_types = small_side(data_types.where(F.col("dataType") == MOTION).select("dataTypeID"), BROADCAST_ROWS)
     value = F.trim("plotValue")
-    reports = (readings.where(value.isin("0", "1")).join(motion_types, "dataTypeID", "left_semi")
-               .groupBy("sensorID", "messageDate").agg((F.max(F.when(value == "1", 1).otherwise(0)) == 1).alias("motion")))
-    order = Window.partitionBy("sensorID").orderBy("messageDate")
-    pause = F.timestamp_diff("SECOND", F.lag("messageDate").over(order), F.col("messageDate"))
-    joins = F.coalesce(F.lag("motion").over(order) & (pause <= max_gap_seconds), F.lit(False))
-    begun = reports.withColumn("begins", (F.col("motion") & ~joins).cast("int"))
-    return (begun.withColumn("period", F.sum("begins").over(order)).where("motion")
+    reports = saved(readings.where(value.isin("0", "1")).join(motion_types, "dataTypeID", "left_semi")
+                    .groupBy("sensorID", "messageDate").agg((F.max(F.when(value == "1", 1).otherwise(0)) == 1).alias("motion")), "motion-reports")
+    rows = saved(with_last(reports, ["sensorID"], ["messageDate"], F.struct("messageDate", "motion"), "before"), "motion-reports")
+    pause = F.timestamp_diff("SECOND", F.col("before.messageDate"), F.col("messageDate"))
+    joins = F.coalesce(F.col("before.motion") & (pause <= max_gap_seconds), F.lit(False))
+    return (with_total(rows, ["sensorID"], ["messageDate"], (F.col("motion") & ~joins).cast("int"), "period").where("motion")
             .groupBy("sensorID", "period")
             .agg(F.min("messageDate").alias("started"), F.max("messageDate").alias("ended"), F.count(F.lit(1)).alias("reports"))
             .drop("period"))

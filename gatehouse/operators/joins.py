@@ -51,18 +51,20 @@ def small_side(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if has_at_most(df, max_rows) else df
 
 
-def patch_overlay(patch: DataFrame, base: DataFrame, key: Sequence[str]) -> DataFrame:
+def patch_overlay(patch: DataFrame, base: DataFrame, key: Sequence[str], how: str = "full_outer") -> DataFrame:
     """Overlay `patch` on `base`, aligned on `key`: non-null patch cells win.
 
     Rows and columns of both sides are kept (base's columns first), like
-    pandas' combine_first.  One full outer join; keys appear once.
+    pandas' combine_first.  One full outer join; keys appear once.  With
+    how="left", only base's rows are kept, and a patch marked for broadcast
+    leaves base where it is.
     """
     key = list(key)
     base_cols = [c for c in base.columns if c not in key]
     patch_only = [c for c in patch.columns if c not in key and c not in base_cols]
     b = base.select(*key, *[F.col(c).alias(f"_b_{c}") for c in base_cols])
     p = patch.select(*key, *[F.col(c).alias(f"_p_{c}") for c in patch.columns if c not in key])
-    joined = b.join(p, key, "full_outer")
+    joined = b.join(p, key, how)
     out = []
     for c in base_cols:
         out.append((F.coalesce(F.col(f"_p_{c}"), F.col(f"_b_{c}")) if c in patch.columns else F.col(f"_b_{c}"))

@@ -8,15 +8,18 @@ folder (`spark.checkpoint.dir`) and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import access, audit, clean, health, history, maintenance, reports
+from gatehouse.operators import access, audit, clean, devices, health, history, maintenance, reports, series
 from gatehouse.operators.dimensions import NAMED_DIMENSIONS, pattern_lookup
 from gatehouse.operators.joins import small_side
 from gatehouse.options import BROADCAST_ROWS, DEFAULT_AQ_LABELS, LoadOptions
+from gatehouse.plans import ddl
 from gatehouse.plans.batches import arrival_cuts, arrived_between
 from gatehouse.plans.load import LoadResult, load_deliveries
 from gatehouse.plans.load import measurement_rows as clean_measurement_rows
@@ -31,6 +34,7 @@ from gatehouse.sources.tables import new_run_dir, read_table, stream_source
 from gatehouse.streaming.attempts import attempt_counter_stream as start_attempt_stream
 from gatehouse.streaming.attempts import current_attempts
 from gatehouse.streaming.ingest import envelope_stream
+from gatehouse.streaming.silence import open_alerts, silence_watch
 
 LOADED_TABLES = ["sensors", "data_types", "plot_labels", "networks", "applications", "readings", *STATUS_TABLES, "rejects"]
 WAREHOUSE_TABLES = ["sensors", "data_types", "plot_labels", "readings", *STATUS_TABLES]
@@ -166,6 +170,29 @@ def gateway_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.gateway_daily_traffic(_parsed(spark, data_dir, _options()))
 
 
+def device_name_history(spark: SparkSession, data_dir: str, network: str = "58947") -> DataFrame:
+    """When each device carried which sensor name."""
+    return devices.name_history(devices.device_messages(sensor_message_rows(spark, data_dir), network)).select(
+        "deviceID", "period", "sensorName", "started", "ended", "messages")
+
+
+def alert_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts among the deliveries, appended to an alert table and read back."""
+    path = f"{new_run_dir(spark, 'alert_notifications')}/alerts"
+    devices.alert_rows(read_table(spark, data_dir, "deliveries")).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
+def silent_sensors_stream(spark: SparkSession, data_dir: str, max_silence_hours: float = 24) -> DataFrame:
+    """Devices without a message for max_silence_hours, watched by a stream over deliveries, stopped and restarted once."""
+    run = new_run_dir(spark, "silent_sensors_stream")
+    source, name_filter = stream_source(spark, data_dir, "deliveries")
+    for _ in range(2):
+        q = silence_watch(spark, source, f"{run}/watch", f"{run}/checkpoint", file_glob=name_filter, max_silence=timedelta(hours=max_silence_hours))
+        q.awaitTermination()
+    return open_alerts(spark, f"{run}/watch")
+
+
 # -- loads --------------------------------------------------------------------------
 
 def envelope_load(spark: SparkSession, data_dir: str, network: str = "58947", prefixes: Sequence[str] = ("av",),
@@ -300,6 +327,28 @@ def reload_same_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, rows_once bigint, rows_twice bigint")
 
 
+def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts of the ten tables when created, filled from all deliveries, emptied and filled again."""
+    run, database = new_run_dir(spark, "warehouse_rebuild"), f"gatehouse_{uuid.uuid4().hex[:12]}"
+    deliveries = read_table(spark, data_dir, "deliveries")
+    names = ddl.create_tables(spark, database, f"{run}/tables")
+    counts = [row_counts({n: spark.table(f"{database}.{n}") for n in names})]
+    for attempt in ("first", "second"):
+        # A warehouse of its own has no ledger of what was loaded before.
+        wh = Warehouse(spark, f"{run}/{attempt}")
+        load_deliveries(spark, wh, deliveries, "load-0001", _options())
+        for n in names:
+            wh.table(n).write.insertInto(f"{database}.{n}")
+        counts.append(row_counts({n: spark.table(f"{database}.{n}") for n in names}))
+        if attempt == "first":
+            ddl.truncate_tables(spark, database)
+            counts.append(row_counts({n: spark.table(f"{database}.{n}") for n in names}))
+    ddl.drop_tables(spark, database)
+    spark.sql(f"DROP DATABASE `{database}`")
+    return spark.createDataFrame([(n, *[c[n] for c in counts]) for n in names],
+                                 "table_name string, rows_created bigint, rows_loaded bigint, rows_emptied bigint, rows_reloaded bigint")
+
+
 def warehouse_report_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings report over the warehouse after loading every delivery."""
     wh = _load(spark, data_dir, "warehouse_report_after_load").warehouse
@@ -482,6 +531,28 @@ def occupied_zone_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.occupied_zone_conditions(_numbers(spark, data_dir))
 
 
+def co2_with_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each CO2 reading with the temperature last measured in its zone."""
+    return series.co2_with_temperature(_numbers(spark, data_dir))
+
+
+def regular_series(spark: SparkSession, data_dir: str, max_gap_seconds: int = 7200) -> DataFrame:
+    """Each measured series on a ten-minute grid, with gaps of at most max_gap_seconds filled on straight lines."""
+    return series.regular_series(_numbers(spark, data_dir), max_gap_seconds)
+
+
+def sensor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a sensor's level shifted lastingly, and since when."""
+    return series.lasting_shifts(_numbers(spark, data_dir)).select(*series.SERIES, "detected_at", "direction", "started_at")
+
+
+def quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, middle and high levels by zone, quantity and month, from daily summaries kept in a table of their own."""
+    path = f"{new_run_dir(spark, 'quantity_quantiles')}/daily_levels"
+    series.daily_levels(_numbers(spark, data_dir)).write.parquet(path)
+    return series.levels_by_month(spark.read.parquet(path))
+
+
 def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings report exported as one CSV output per sensor, read back."""
     report = readings_report(spark, data_dir).where(F.col("sensorName").isNotNull()).select(

@@ -12,6 +12,7 @@ from pathlib import Path
 _OPERATORS = Path(__file__).parent / "operators"
 _SOURCES = Path(__file__).parent / "sources"
 _PLANS = Path(__file__).parent / "plans"
+_STREAMING = Path(__file__).parent / "streaming"
 
 # Shared CTE lists that envelope queries build on, in dependency order.
 ENVELOPE_STEPS = [_SOURCES / "envelopes.sql"]
@@ -56,6 +57,11 @@ COMPOSED = {
     "air_quality_history_repair": (KEPT_STEPS, _OPERATORS / "air_quality_history_repair.sql"),
     "hourly_sensor_rollup": (NUMBER_STEPS, _OPERATORS / "hourly_sensor_rollup.sql"),
     "occupied_zone_conditions": ([*NUMBER_STEPS, _OPERATORS / "judged_zones.sql"], _OPERATORS / "occupied_zone_conditions.sql"),
+    "co2_with_temperature": (NUMBER_STEPS, _OPERATORS / "co2_with_temperature.sql"),
+    "regular_series": (NUMBER_STEPS, _OPERATORS / "regular_series.sql"),
+    "device_name_history": (ENVELOPE_STEPS, _OPERATORS / "device_name_history.sql"),
+    "silent_sensors_stream": (ENVELOPE_STEPS, _STREAMING / "silent_sensors_stream.sql"),
+    "warehouse_rebuild": (LOAD_STEPS, _PLANS / "warehouse_rebuild.sql"),
     "gateway_daily_traffic": (ENVELOPE_STEPS, _OPERATORS / "gateway_daily_traffic.sql"),
 }
 
@@ -79,6 +85,7 @@ SQL_FILES = {
     "per_sensor_export": _SOURCES / "per_sensor_export.sql",
     "reporting_gaps": _OPERATORS / "reporting_gaps.sql",
     "occupancy_periods": _OPERATORS / "occupancy_periods.sql",
+    "alert_notifications": _OPERATORS / "alert_notifications.sql",
     "sensor_health_latest": _OPERATORS / "sensor_health_latest.sql",
 }
 

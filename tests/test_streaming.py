@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from gatehouse.operators import access
 from gatehouse.options import LoadOptions
 from gatehouse.plans.load import load_deliveries
 from gatehouse.plans.warehouse import Warehouse
-from gatehouse.schemas import LOADED_COLUMNS
+from gatehouse.schemas import DELIVERIES, LOADED_COLUMNS
 from gatehouse.streaming.attempts import attempt_counter_stream, current_attempts
 from gatehouse.streaming.ingest import envelope_stream
+from gatehouse.streaming.silence import alert_events, open_alerts, silence_watch
 from tests.helpers import body, deliveries, message
 
 
@@ -119,3 +121,25 @@ def test_stream_jobs_read_folder_tables(spark, scratch, small_dir):
     assert a == sorted(map(tuple, jobs.envelope_stream_load(spark, small_dir).collect()))
     b = sorted(map(tuple, jobs.attempt_counter_stream(spark, folder).collect()), key=str)
     assert b == sorted(map(tuple, jobs.attempt_counter_merge(spark, small_dir).collect()), key=str)
+
+
+@pytest.mark.parametrize("order", [[0, 1, 2, 3, 4], [4, 2, 0, 3, 1]])
+def test_silence_is_noticed_without_the_device(spark, scratch, order):
+    """Deliveries land in any order, one for each micro-batch, with a stop after the third."""
+    at = lambda day, hour=12: datetime(2026, 4, day, hour)
+    sent = lambda device, day, name=None: message(sensorID=device, sensorName=name or f"Tem - {device}", messageDate=f"{at(day):%Y-%m-%d %H:%M:%S}")
+    landed = [(at(1), body([sent("a", 1), sent("b", 1, "B2"), sent("b", 1, "B1")])), (at(2), body([sent("a", 2), sent("a", 2)])),
+              (at(3), "not a delivery"), (at(4), body([sent("b", 4, "Zb")])), (at(4, 13), body([sent("b", 1), sent("c", 3), sent("d", 4)]))]
+    frame = lambda i: spark.createDataFrame([(i, *landed[i])], DELIVERIES).coalesce(1)
+    for part in (order[:3], order[3:]):
+        for i in part:
+            frame(i).write.mode("append").parquet(f"{scratch}/landed")
+            silence_watch(spark, f"{scratch}/landed", f"{scratch}/watch", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
+    got = sorted(map(tuple, open_alerts(spark, f"{scratch}/watch").collect()))
+    assert got == [("a", "Tem - a", at(2), 3), ("c", "Tem - c", at(3), 1)]
+    events = sorted((r["at"], r.deviceID, r.event) for r in alert_events(spark, f"{scratch}/watch").collect())
+    if order[0] == 0:
+        assert events == [(at(3), "b", "raised"), (at(4), "a", "raised"), (at(4), "b", "closed"), (at(4, 13), "c", "raised")]
+    for device in "abcd":  # alerts are raised and closed in turns
+        own = [e for _, d, e in events if d == device]
+        assert own.count("raised") - own.count("closed") == (device in "ac")
