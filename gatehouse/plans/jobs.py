@@ -15,7 +15,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatehouse.operators import access, audit, clean, devices, health, history, maintenance, reports, series
+from gatehouse.operators import access, activity, audit, clean, devices, health, history, maintenance, reports, series
 from gatehouse.operators.dimensions import NAMED_DIMENSIONS, pattern_lookup
 from gatehouse.operators.joins import small_side
 from gatehouse.options import BROADCAST_ROWS, DEFAULT_AQ_LABELS, LoadOptions
@@ -553,6 +553,20 @@ def quantity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.levels_by_month(spark.read.parquet(path))
 
 
+def active_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors active in each month by application, returning, new and gone, from daily sketches kept in a table of their own."""
+    t = _tables(spark, data_dir, ["readings", "sensors"])
+    path = f"{new_run_dir(spark, 'active_sensors')}/daily_sensors"
+    activity.daily_active_sensors(t["readings"], t["sensors"]).write.parquet(path)
+    return activity.monthly_activity(spark.read.parquet(path))
+
+
+def traffic_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and messages of each sensor, with subtotals by application, network and in all."""
+    t = _tables(spark, data_dir, ["readings", "sensors"])
+    return activity.traffic_subtotals(t["readings"], t["sensors"])
+
+
 def per_sensor_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings report exported as one CSV output per sensor, read back."""
     report = readings_report(spark, data_dir).where(F.col("sensorName").isNotNull()).select(

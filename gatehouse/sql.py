@@ -85,6 +85,8 @@ SQL_FILES = {
     "per_sensor_export": _SOURCES / "per_sensor_export.sql",
     "reporting_gaps": _OPERATORS / "reporting_gaps.sql",
     "occupancy_periods": _OPERATORS / "occupancy_periods.sql",
+    "active_sensors": _OPERATORS / "active_sensors.sql",
+    "traffic_subtotals": _OPERATORS / "traffic_subtotals.sql",
     "alert_notifications": _OPERATORS / "alert_notifications.sql",
     "sensor_health_latest": _OPERATORS / "sensor_health_latest.sql",
 }
