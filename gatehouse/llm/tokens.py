@@ -13,7 +13,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -22,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 # Separators that str.split() knows but the tokenizer's white space does not include.
 _CONTROLS = re.compile("[\x1c-\x1f]")
@@ -81,6 +81,8 @@ class TokenCounter(dict):
         self.inner = [vocab[c] for c in byte_symbols()]
         self.last = [vocab[c + suffix] for c in byte_symbols()]
         self.find_words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        library = Tokenizer.from_str(tokenizer_json)
+        self.normalize, self.cut_words = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.cut_special = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
         self.words: dict[str, int] = {}
@@ -88,11 +90,12 @@ class TokenCounter(dict):
 
     def __missing__(self, stretch: str) -> int:
         if stretch.isascii():
-            text = stretch.lower()
-        else:  # character by character: a word's last sigma has no form of its own here
-            text = "".join(map(str.lower, unicodedata.normalize("NFC", stretch)))
+            found = self.find_words(stretch.lower())
+        else:  # the tokenizer's own steps, as versions of Unicode differ on rare characters
+            text = self.normalize(stretch)
+            found = [text[a:b] for _, (a, b) in self.cut_words(text)]
         total = 0
-        for word in self.find_words(text):
+        for word in found:
             n = self.words.get(word)
             total += self._merge(word) if n is None else n
         if len(self) >= self.remembered:

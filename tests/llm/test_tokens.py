@@ -13,7 +13,8 @@ from tests.llm.samples import ODD, documents
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 TEXTS = ["", "Hello, world!  It's a test\n\tof 123 tokens…", "a<|endoftext|>b <|startoftext|>", "ΟΔΟΣ İstanbul ǅ é ﬁ",
-         "a\x1cb \x1f c\x85d e", "x" * 3000, "naïve café 12½ Ⅳ ٣", "don't we'll they're I'VE", "𝔘𝔫𝔦 👩‍👩‍👧 日本語 テスト", "ab" * 700]
+         "a\x1cb \x1f c\x85d e", "x" * 3000, "naïve café 12½ Ⅳ ٣", "don't we'll they're I'VE", "𝔘𝔫𝔦 👩‍👩‍👧 日本語 テスト", "ab" * 700,
+         "\ua7cb \ua7dcx", "\u0b95\u208f", "e\u0301 \u0308a", "\u1c88B"]
 
 
 @pytest.fixture(scope="module")
