@@ -1,7 +1,8 @@
 """Passages that repeat across documents, by sliding spans of sentences.
 
 Every run of consecutive sentences in every document is hashed.  A run grows
-from its first sentence until it has enough words, so short lines count as well.
+from its first sentence until it has enough words, so short lines count as well
+and one sentence of common length alone does not.
 Long sentences are cut at places that the words around them fix: a passage that
 begins or ends inside a sentence, or has no full stops, has the same cuts wherever
 it stands.  A run found again anywhere is a repeat; all but its first occurrence
@@ -55,7 +56,7 @@ def piece_starts(hashes: np.ndarray, opens: np.ndarray, longest: int) -> np.ndar
 
 
 def sentence_runs(text: str, words: int, longest: int) -> tuple[np.ndarray, ...]:
-    """Hashes of the runs of sentences, or pieces of long ones, with `words` words; each run's first and last piece, start and end.
+    """Hashes of the runs of sentences, or pieces of long ones, with `words` words; each run's first and last piece; each piece's start and end.
 
     A run grows from its first piece on, or from a sentence's end back, until it has `words` words.
     Sentences without a word are passed over.  Case, marks and white space make no difference.
@@ -89,59 +90,78 @@ def sentence_runs(text: str, words: int, longest: int) -> tuple[np.ndarray, ...]
     sums = np.append(np.uint64(0), np.cumsum(h * powers))
     i, j = cuts[first], cuts[last]
     hashes = mixed((sums[j] - sums[i]) * inverses[i])
-    return hashes.view(np.int64), first, last - 1, starts[i], ends[j - 1]
+    return hashes.view(np.int64), first, last - 1, starts[cuts[:-1]], ends[cuts[1:] - 1]
 
 
 def _runs(words: int, longest: int):
-    """(id, text) to a row for each run, with whether the same text had it before."""
+    """(id, text) to the text's runs, each with whether the text had it before, and its pieces' starts and ends."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            of, parts = [], []
-            for row, text in enumerate(b.column(1).to_pylist()):
-                run, *places = sentence_runs(text, words, longest)
+            runs, pieces = [], []
+            for text in b.column(1).to_pylist():
+                run, first, last, *places = sentence_runs(text, words, longest)
                 again = np.ones(len(run), bool)
                 again[np.unique(run, return_index=True)[1]] = False
-                of.append(np.full(len(run), row))
-                parts.append((run, *places, again))
-            if parts:
-                columns = [np.concatenate(c) for c in zip(*parts)]
-                types = [pa.int64(), *[pa.int32()] * 4, pa.bool_()]
+                runs.append((run, first, last, again))
+                pieces.append(places)
+            if runs:
+                run_ends, piece_ends = (pa.array(np.cumsum([0, *(len(x[0]) for x in of)]), pa.int32()) for of in (runs, pieces))
+                run, first, last, again = (pa.array(np.concatenate(c)) for c in zip(*runs))
+                found = pa.StructArray.from_arrays([run, first.cast(pa.int32()), last.cast(pa.int32()), again],
+                                                   ["run", "first", "last", "again"])
+                starts, ends = (pa.array(np.concatenate(c)).cast(pa.int32()) for c in zip(*pieces))
                 yield pa.RecordBatch.from_arrays(
-                    [b.column(0).take(pa.array(np.concatenate(of))), *(pa.array(c).cast(t) for c, t in zip(columns, types))],
-                    ["id", "run", "first", "last", "start", "end", "again"])
+                    [b.column(0), pa.ListArray.from_arrays(run_ends, found), pa.ListArray.from_arrays(piece_ends, starts),
+                     pa.ListArray.from_arrays(piece_ends, ends)], ["id", "runs", "starts", "ends"])
 
     return find
 
 
-def repeated_spans(docs: DataFrame, *, words: int = 16, longest: int = 9, id_col: str = "doc_id",
-                   text_col: str = "text") -> DataFrame:
+def repeated_spans(docs: DataFrame, *, words: int = 24, longest: int = 7, hot_share: float = 1 / 20_000,
+                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The spans to remove: id, start and end (characters, end exclusive), and first_id, where the span's first run stays.
 
     A run has at least `words` words, in whole sentences or, where these have
     over `longest` words, pieces of them.  Every passage of 4 * `longest` +
     `words` - 2 words (50) holds a whole run, wherever it begins and ends.  A
     run's first occurrence is the earliest in the document with the smallest id.
-    Null, empty and shorter texts have no runs.  Rows with equal ids count as
-    copies of one document, which do not repeat each other; rows with null ids
-    are left out.  Other columns are ignored.
+    Null, empty and shorter texts have no runs.  Rows with equal ids are
+    taken for copies of one document, which do not repeat each other; rows with
+    null ids are left out.  Other columns are ignored.
+
+    Only a run's hash, document and pieces are shuffled; places in the text are
+    looked up for the spans found.  Runs that make up over `hot_share` of all,
+    at most 1 / `hot_share` of them, are looked up in memory, so that a passage
+    found everywhere does not land in one task.
     """
-    spark, path = docs.sparkSession, new_run_dir(docs.sparkSession, "sentence-runs")
+    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "sentence-runs")
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    texts.mapInArrow(_runs(words, longest), f"id {id_type}, run long, first int, last int, start int, end int, again boolean").write.parquet(path)
-    runs = spark.read.parquet(path)
-
-    first = (runs.groupBy("run").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    repeats = runs.join(first, "run").where("again or id != first_id")
+    run_type = "struct<run:long,first:int,last:int,again:boolean>"
+    (texts.mapInArrow(_runs(words, longest), f"id {id_type}, runs array<{run_type}>, starts array<int>, ends array<int>")
+     .where(F.size("runs") > 0).write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
+    runs = texts.select("id", F.explode("runs").alias("r")).select("id", "r.*")
+
+    (runs.groupBy("run").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+     .write.parquet(f"{folder}/repeated"))
+    repeated = spark.read.parquet(f"{folder}/repeated")
+    total = texts.agg(F.sum(F.size("runs"))).first()[0] or 0
+    is_hot = F.col("n") > hot_share * total
+    hot = F.broadcast(repeated.where(is_hot).drop("n"))
+    repeats = (runs.join(hot, "run").unionByName(runs.join(hot, "run", "left_anti").join(repeated.where(~is_hot).drop("n"), "run"))
+               .where("again or id != first_id").select("id", "first", "last", "first_id"))
     # Runs that overlap or touch make one span: a span begins where no earlier run reaches.
-    order = Window.partitionBy("id").orderBy("first", "last", "start")
+    order = Window.partitionBy("id").orderBy("first", "last")
     gap = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
     marked = repeats.withColumn("begins", F.coalesce(gap, F.lit(True)).cast("int"))
     spans = marked.withColumn("span", F.sum("begins").over(order)).groupBy("id", "span").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", F.struct("first", "last")).alias("first_id"))
-    return spans.select(F.col("id").alias(id_col), "start", "end", "first_id")
+        F.min("first").alias("first"), F.max("last").alias("last"), F.min_by("first_id", F.struct("first", "last")).alias("first_id"))
+    return (spans.join(texts.select("id", "starts", "ends"), "id")
+            .select(F.col("id").alias(id_col), F.get("starts", F.col("first")).alias("start"), F.get("ends", F.col("last")).alias("end"), "first_id")
+            .where("start is not null and end is not null").distinct())
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
