@@ -13,6 +13,8 @@ All of it is Spark SQL functions on columns.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,24 +60,43 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def in_blocks(values: Column, use: Callable[[Column], Column], size: int = 256) -> Column:
+    """`use` of the array of all blocks of `size` values; appending to or searching a block costs little in any text."""
+    blocks = lambda v: F.transform(F.sequence(F.lit(0), F.greatest(F.size(v) - 1, F.lit(0)), F.lit(size)),
+                                   lambda i: F.slice(v, i + 1, F.lit(size)))
+    # As elements of arrays, the values and their blocks are computed once, not for each use.
+    return F.transform(F.transform(F.array(values), blocks), use)[0]
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches with their place, in code points, and the two words before them (within 80 characters).
+    """All matches with their place, in code points, and the two words before them.
 
-    The text between matches and the matches themselves take turns, so their lengths give the places.
+    The text between matches and the matches themselves take turns, so their
+    lengths give the places.  Context words have blanks around them and are in
+    lower case, with digits as 0; of very long ones, the last 200 characters count.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), found.alias("value"))
+    plain = lambda part: F.regexp_replace(F.translate(F.lower(part), "123456789", "0" * 9), r"\s+", " ")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["before"])
         end = start + F.length(pair["value"])
-        words = F.regexp_extract(F.lower(F.right(pair["before"], F.lit(80))), r"((?:\S+\s+)?\S+\s+)$", 1)
+        before = F.concat(state["recent"], F.right(plain(pair["before"]), F.lit(400)))
+        words = F.when(F.endswith(before, F.lit(" ")), F.trim(F.substring_index(before, " ", -3))).otherwise("")
         span = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"),
-                        F.regexp_replace(F.trim(words), r"\s+", " ").alias("context"))
-        return F.struct(end.alias("at"), F.array_append(state["spans"], span).alias("spans"))
+                        F.regexp_replace(words, " +", " ").alias("context"))
+        recent = F.right(F.substring_index(F.concat(before, plain(pair["value"])), " ", -2), F.lit(400))
+        return F.struct(end.alias("at"), recent.alias("recent"), F.array_append(state["spans"], span).alias("spans"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    return F.aggregate(F.slice(pairs, F.lit(1), F.size(found)), nothing, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), state["recent"].alias("recent"), F.array().cast(_SPAN).alias("spans"))
+        return F.aggregate(block, start, add, lambda end: F.struct(
+            end["at"].alias("at"), end["recent"].alias("recent"), F.array_append(state["blocks"], end["spans"]).alias("blocks")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("recent"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+    spans = in_blocks(pairs, lambda blocks: F.aggregate(blocks, nothing, add_block, lambda state: F.flatten(state["blocks"])))
+    return F.filter(spans, lambda s: s["value"].isNotNull())  # what follows the last match has none
 
 
 def _valid_spans(kind: str, number: int) -> Column:
@@ -94,8 +115,15 @@ def base_spans(docs: DataFrame) -> DataFrame:
                         F.when(has_digit | has_at, matches(text, TOKEN)).otherwise(none).alias("tokens"))
     base = F.array_sort(F.concat(*[_valid_spans(k, i) for i, k in enumerate(KINDS)]))
     found = found.select("id", base.alias("base"), "tokens")
-    free = F.filter("tokens", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
-    return found.select("id", "base", free.alias("tokens"))
+    touch = lambda s, start, end: (s["start"] < end) & (start < s["end"])
+
+    def free(block: Column) -> Column:
+        """The block's tokens that none of the spans near the block touches."""
+        near = F.filter("base", lambda s: touch(s, F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]))
+        return F.transform(F.array(near), lambda spans: F.filter(block, lambda t: ~F.exists(spans, lambda s: touch(s, t["start"], t["end"]))))[0]
+
+    free_tokens = in_blocks(F.col("tokens"), lambda blocks: F.flatten(F.transform(blocks, free)))
+    return found.select("id", "base", F.when(F.size("tokens") > 0, free_tokens).otherwise(none).alias("tokens"))
 
 
 def good_contexts(spans: DataFrame, folder: str, *, rounds: int = 3, seeds: int = 5, confidence: float = 0.8) -> DataFrame:

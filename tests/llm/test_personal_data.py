@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -51,6 +52,23 @@ def test_contexts_give_away_what_no_pattern_fits(spark):
     assert found == {99: ["555/0199-12"]}
 
 
+def test_contexts_reach_over_other_matches(spark):
+    """Made-up records in which each address follows a number."""
+    text = "User 17 mail\n a1@x.org, User  18 mail b2@x.org c3@x.org (d4@x.org)"
+    got = personal_data(documents(spark, [(1, text, "en", "a", 0)])).first()
+    assert [(s.value, s.context) for s in got.base] == [
+        ("a1@x.org", "00 mail"), ("b2@x.org", "00 mail"), ("c3@x.org", "mail b0@x.org"), ("d4@x.org", "")]
+
+
+def test_time_grows_with_the_matches_of_one_text(spark):
+    """One text of 100,000 made-up numbers and addresses."""
+    text = " ".join(f"10.{i % 250}.7.1" if i % 2 else str(i) for i in range(100_000))
+    began = time.monotonic()
+    got = personal_data(documents(spark, [(1, text, "en", "a", 0)])).select(F.size("base"), listed(F.slice("base", -1, 1))).first()
+    assert tuple(got) == (50_000, f"ip:{len(text) - len('10.249.7.1')}:{len(text)}")
+    assert time.monotonic() - began < 90
+
+
 def test_odd_rows(spark):
     long_runs = [(20, "1" * 100_000, "en", "a", 0), (21, "a" * 100_000, "en", "a", 0), (22, "+1" + "(" * 50_000, "en", "a", 0)]
     got = personal_data(documents(spark, ODD + long_runs, clashing=True)).collect()
