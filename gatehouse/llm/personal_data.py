@@ -106,6 +106,19 @@ def _valid_spans(kind: str, number: int) -> Column:
                                           s["value"].alias("value"), s["context"].alias("context")))
 
 
+def untouched(tokens: Column, spans: Column, sizes: tuple[int, ...] = (8192, 512, 32)) -> Column:
+    """The tokens that no span overlaps; both are in order, so ever smaller blocks of tokens meet ever fewer spans."""
+    touch = lambda s, start, end: (s["start"] < end) & (start < s["end"])
+    if not sizes:
+        return F.filter(tokens, lambda t: ~F.exists(spans, lambda s: touch(s, t["start"], t["end"])))
+
+    def inside(block: Column) -> Column:
+        near = F.filter(spans, lambda s: touch(s, F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]))
+        return F.transform(F.array(near), lambda few: untouched(block, few, sizes[1:]))[0]
+
+    return in_blocks(tokens, lambda blocks: F.flatten(F.transform(blocks, inside)), sizes[0])
+
+
 def base_spans(docs: DataFrame) -> DataFrame:
     """(id, text) to (id, base, tokens): valid matches of the strict patterns, and the tokens that none of them touches."""
     text, none = F.col("text"), F.array().cast(_SPAN)
@@ -115,15 +128,8 @@ def base_spans(docs: DataFrame) -> DataFrame:
                         F.when(has_digit | has_at, matches(text, TOKEN)).otherwise(none).alias("tokens"))
     base = F.array_sort(F.concat(*[_valid_spans(k, i) for i, k in enumerate(KINDS)]))
     found = found.select("id", base.alias("base"), "tokens")
-    touch = lambda s, start, end: (s["start"] < end) & (start < s["end"])
-
-    def free(block: Column) -> Column:
-        """The block's tokens that none of the spans near the block touches."""
-        near = F.filter("base", lambda s: touch(s, F.get(block, F.lit(0))["start"], F.element_at(block, -1)["end"]))
-        return F.transform(F.array(near), lambda spans: F.filter(block, lambda t: ~F.exists(spans, lambda s: touch(s, t["start"], t["end"]))))[0]
-
-    free_tokens = in_blocks(F.col("tokens"), lambda blocks: F.flatten(F.transform(blocks, free)))
-    return found.select("id", "base", F.when(F.size("tokens") > 0, free_tokens).otherwise(none).alias("tokens"))
+    free = F.when(F.size("tokens") > 0, untouched(F.col("tokens"), F.col("base"))).otherwise(none)
+    return found.select("id", "base", free.alias("tokens"))
 
 
 def good_contexts(spans: DataFrame, folder: str, *, rounds: int = 3, seeds: int = 5, confidence: float = 0.8) -> DataFrame:
