@@ -94,7 +94,11 @@ def sentence_runs(text: str, words: int, longest: int) -> tuple[np.ndarray, ...]
 
 
 def _runs(words: int, longest: int):
-    """(id, text) to the text's runs, each with whether the text had it before, and its pieces' starts and ends."""
+    """(id, text) to the text's runs and their places, and its pieces' starts and ends.
+
+    A run has at most `words` pieces, so one small number, cheap to shuffle, holds a place: first piece, how many
+    more, and whether the text had the run before.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -103,13 +107,11 @@ def _runs(words: int, longest: int):
                 run, first, last, *places = sentence_runs(text, words, longest)
                 again = np.ones(len(run), bool)
                 again[np.unique(run, return_index=True)[1]] = False
-                runs.append((run, first, last, again))
+                runs.append((run, (first * words + last - first) * 2 + again))
                 pieces.append(places)
             if runs:
                 run_ends, piece_ends = (pa.array(np.cumsum([0, *(len(x[0]) for x in of)]), pa.int32()) for of in (runs, pieces))
-                run, first, last, again = (pa.array(np.concatenate(c)) for c in zip(*runs))
-                found = pa.StructArray.from_arrays([run, first.cast(pa.int32()), last.cast(pa.int32()), again],
-                                                   ["run", "first", "last", "again"])
+                found = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*runs)], ["run", "place"])
                 starts, ends = (pa.array(np.concatenate(c)).cast(pa.int32()) for c in zip(*pieces))
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0), pa.ListArray.from_arrays(run_ends, found), pa.ListArray.from_arrays(piece_ends, starts),
@@ -139,8 +141,7 @@ def repeated_spans(docs: DataFrame, *, words: int = 24, longest: int = 7, hot_sh
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    run_type = "struct<run:long,first:int,last:int,again:boolean>"
-    (texts.mapInArrow(_runs(words, longest), f"id {id_type}, runs array<{run_type}>, starts array<int>, ends array<int>")
+    (texts.mapInArrow(_runs(words, longest), f"id {id_type}, runs array<struct<run:long,place:long>>, starts array<int>, ends array<int>")
      .where(F.size("runs") > 0).write.parquet(f"{folder}/texts"))
     texts = spark.read.parquet(f"{folder}/texts")
     runs = texts.select("id", F.explode("runs").alias("r")).select("id", "r.*")
@@ -152,7 +153,8 @@ def repeated_spans(docs: DataFrame, *, words: int = 24, longest: int = 7, hot_sh
     is_hot = F.col("n") > hot_share * total
     hot = F.broadcast(repeated.where(is_hot).drop("n"))
     repeats = (runs.join(hot, "run").unionByName(runs.join(hot, "run", "left_anti").join(repeated.where(~is_hot).drop("n"), "run"))
-               .where("again or id != first_id").select("id", "first", "last", "first_id"))
+               .where("place % 2 = 1 or id != first_id")
+               .selectExpr("id", f"int(place div {2 * words}) AS first", f"int(place div {2 * words} + place div 2 % {words}) AS last", "first_id"))
     # Runs that overlap or touch make one span: a span begins where no earlier run reaches.
     order = Window.partitionBy("id").orderBy("first", "last")
     gap = F.col("first") > F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)) + 1
