@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from gatehouse.llm import near_copies
 from gatehouse.llm.components import connected_groups
 from gatehouse.llm.near_copies import WordHashes, first_arrivals, near_copy_groups, shingles
 from tests.llm.samples import ODD, documents, sentences
@@ -73,6 +74,25 @@ def test_every_variant_of_one_text_is_in_its_group(spark):
     assert {r.group_id for r in near_copy_groups(documents(spark, rows)).collect()} == {0}
 
 
+def test_groups_that_few_pairs_link(spark):
+    """Clusters of variants that are nearly alike, of which only a few pairs are near copies."""
+    rng = random.Random(21)
+    words = " ".join(sentences(rng, 25)).split()
+    rows = []
+    for _ in range(14):
+        centre = rng.sample(range(0, 300, 6), 7)
+        for _ in range(25):
+            places = {*rng.sample(centre, 6), *rng.sample(range(0, 300, 6), rng.randint(0, 2))}
+            rows.append((len(rows), " ".join(f"other{k}" if k in places else w for k, w in enumerate(words)), "en", "a", 0))
+    want = brute_force(rows)
+    assert {r.doc_id: r.group_id for r in near_copy_groups(documents(spark, rows)).collect()} == want
+
+
+def test_large_buckets_are_compared_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "PIECE", 20)
+    test_groups_that_few_pairs_link(spark)
+
+
 def test_no_rows(spark):
     assert near_copy_groups(documents(spark, ODD).limit(0)).count() == 0
 
