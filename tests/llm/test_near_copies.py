@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from gatehouse.llm import near_copies
 from gatehouse.llm.components import connected_groups
@@ -74,8 +75,8 @@ def test_every_variant_of_one_text_is_in_its_group(spark):
     assert {r.group_id for r in near_copy_groups(documents(spark, rows)).collect()} == {0}
 
 
-def test_groups_that_few_pairs_link(spark):
-    """Clusters of variants that are nearly alike, of which only a few pairs are near copies."""
+def few_links():
+    """Documents in clusters of variants that are nearly alike, of which only a few pairs are near copies."""
     rng = random.Random(21)
     words = " ".join(sentences(rng, 25)).split()
     rows = []
@@ -84,10 +85,27 @@ def test_groups_that_few_pairs_link(spark):
         for _ in range(25):
             places = {*rng.sample(centre, 6), *rng.sample(range(0, 300, 6), rng.randint(0, 2))}
             rows.append((len(rows), " ".join(f"other{k}" if k in places else w for k, w in enumerate(words)), "en", "a", 0))
+    return rows
+
+
+def test_groups_that_few_pairs_link(spark):
+    rows = few_links()
     want = brute_force(rows)
     assert {r.doc_id: r.group_id for r in near_copy_groups(documents(spark, rows)).collect()} == want
 
 
+def test_a_bucket_gives_every_pair_that_can_be_a_link():
+    """However many groups it holds; documents of one group are not paired."""
+    sketches = np.random.default_rng(2).integers(0, 256, (1, 128), np.uint8).repeat(40, 0)
+    for i, sketch in enumerate(sketches):
+        sketch[i:i + 10] += 1
+    rows = pa.table({"bucket": [7] * 40, "id": [f"d{i}" for i in range(40)], "group": [i // 2 for i in range(40)],
+                     "sketch": [s.tobytes() for s in sketches], "home": [True] * 40})
+    found = near_copies._agreeing(0.66, True)(rows)
+    want = {(f"d{i}", f"d{j}") for i in range(40) for j in range(40) if i // 2 != j // 2}
+    assert set(zip(found["a"].to_pylist(), found["b"].to_pylist())) == want
+
+
 def test_large_buckets_are_compared_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "PIECE", 20)
     test_groups_that_few_pairs_link(spark)

@@ -4,8 +4,9 @@ import random
 
 import numpy as np
 
-from corpus_pipeline import STAGES, keep_clear_languages, run
+from corpus_pipeline import STAGES, drop_near_copies, keep_clear_languages, run
 from tests.llm.samples import ODD, SCHEMA, documents, sentences
+from tests.llm.test_near_copies import brute_force, few_links
 
 
 def test_stages_keep_clean_documents_and_the_last_packs_them(spark, scratch):
@@ -39,3 +40,10 @@ def test_odd_and_no_rows(spark, scratch):
 def test_documents_without_labels_stay_if_they_have_letters(spark, scratch):
     rows = [(1, "One two three.", None, "a", 0), (2, "Ä", None, "a", 0), (3, "123 456", None, "a", 0), (4, "1 2 3", "en", "a", 0), (5, None, "en", "a", 0)]
     assert {r.doc_id for r in keep_clear_languages(spark, documents(spark, rows), scratch).collect()} == {1, 2}
+
+
+def test_one_document_of_each_group_of_near_copies_stays(spark):
+    """Also where only a few pairs link the group."""
+    rows = few_links()
+    kept = drop_near_copies(spark, documents(spark, rows), "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(brute_force(rows).values()))
