@@ -106,6 +106,21 @@ def test_a_bucket_gives_every_pair_that_can_be_a_link():
     assert set(zip(found["a"].to_pylist(), found["b"].to_pylist())) == want
 
 
+def test_texts_that_share_just_the_wording_of_a_large_group_are_not_paired(spark, monkeypatch):
+    """150 near copies of one text and 150 texts further from it, with a few links between two of these."""
+    rng = random.Random(8)
+    words = " ".join(sentences(rng, 25)).split()
+    rows = [(0, " ".join(words), "en", "a", 0)]
+    for i in range(1, 301):
+        places = set(rng.sample(range(0, 300, 6), 4 if i % 2 else 9))
+        rows.append((i, " ".join(f"new{rng.randrange(10**9)}" if k in places else w for k, w in enumerate(words)), "en", "a", 0))
+    rows += [(i + 1000, f"{rows[i][1]} more", "en", "a", 0) for i in range(2, 40, 4)]
+    verified, counts = near_copies._verified, []
+    monkeypatch.setattr(near_copies, "_verified", lambda sets, pairs, *rest: counts.append(pairs.count()) or verified(sets, pairs, *rest))
+    assert {r.doc_id: r.group_id for r in near_copy_groups(documents(spark, rows)).collect()} == brute_force(rows)
+    assert sum(counts) < 5 * len(rows)
+
+
 def test_large_buckets_are_compared_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "PIECE", 20)
     test_groups_that_few_pairs_link(spark)
