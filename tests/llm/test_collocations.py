@@ -12,6 +12,7 @@ import pytest
 import xxhash
 
 from gatehouse.llm.collocations import _counted, _merged, _pair_bitmap, collocations, frequent_phrases, pair_bit, scored_collocations
+from gatehouse.operators.joins import lookup_join
 from tests.llm.samples import ODD, documents
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -98,6 +99,23 @@ def test_scores_are_exact_for_huge_counts(spark):
     assert (got.l, got.r, got.score) == (n + 7, n + 1, 2_000_000 * n // (2 * n + 8))
 
 
+def test_phrases_inside_longer_ones_are_not_looked_up(spark, monkeypatch):
+    looked_up = []
+
+    def watched(facts, *args, **options):
+        looked_up.append({r.phrase for r in facts.select("phrase").collect()})
+        return lookup_join(facts, *args, **options)
+
+    monkeypatch.setattr("gatehouse.llm.collocations.lookup_join", watched)
+    monkeypatch.setattr("gatehouse.llm.collocations.BROADCAST_ROWS", 2)  # join as for a large table
+    counts = {"": 900, "new": 100, "york": 90, "city": 200, "new york": 80, "york city": 85, "new york city": 70, "city new": 40}
+    rows = [("en", p, len(p.split()), n) for p, n in counts.items()]
+    rows += [("en", "city new", 2, 40), (None, "a", 1, 50), (None, "a a", 2, 40)]  # a repeated row, and no language
+    got = scored_collocations(spark.createDataFrame(rows, "lang string, phrase string, words int, n long"))
+    assert sorted(map(tuple, got.collect())) == [("en", 1, "new york city", 70, 80, 200, 900, 500000), ("en", 2, "city new", 40, 200, 100, 900, 266666)]
+    assert looked_up == [{"new york city", "city new", "a a"}] * 2
+
+
 def test_odd_rows(spark):
     assert collocations(documents(spark, ODD).limit(0)).count() == 0
     got = sorted(map(tuple, collocations(documents(spark, ODD)).collect()))
