Duplicate clean-up: find the deleted keys once, write readings once

Symptom: load_then_dedup_counts shuffled five times the size of its tables and read 18.3 million rows to report on five tables.
Evidence: The keys of deleted readings came from a join of all readings with those that stay, and that join ran again for the size check and for each of the four status tables. The readings that stay were also written twice, as an intermediate table and as the result.
Fix: Write the deleted keys to an intermediate table, which is small next to the readings, and write the remaining readings straight to their table. duplicate_cascade_counts and duplicate_readings_delete share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 625 s, shuffle 5.38 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 6.28 -> 3.10 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 3763 -> 2245 s, shuffle 43.08 -> 22.89 GB, spill 0.05 -> 0.05 GB, read 38.41 -> 18.66 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 868 -> 656 s, shuffle 5.41 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 3.08 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -373,12 +373,12 @@ def _dedup_cascade(spark: SparkSession, tables: dict[str, DataFrame], job: str)
     """Write readings without duplicates and status tables without their rows."""
     run = new_run_dir(spark, job)
     out = Warehouse(spark, f"{run}/deduplicated")
-    survivors = out.stage("survivors", maintenance.surviving_readings(tables["readings"]), "rewrite")
-    gone = small_side(maintenance.deleted_reading_keys(tables["readings"], survivors), BROADCAST_ROWS)
-    new_tables = {"readings": survivors}
-    for t in STATUS_TABLES:
-        new_tables[t] = maintenance.without_keys(tables[t], gone)
-    out.write_tables(new_tables)
+    out.append("readings", maintenance.surviving_readings(tables["readings"]), "rewrite")
+    survivors = out.of_load("readings", "rewrite")
+    # Written once, as every status table is compared with it.
+    gone = out.stage("gone", maintenance.deleted_reading_keys(tables["readings"], survivors), "rewrite")
+    gone = small_side(gone, BROADCAST_ROWS)
+    out.write_tables({t: maintenance.without_keys(tables[t], gone) for t in STATUS_TABLES})
     out.drop_staging()
     return out
 

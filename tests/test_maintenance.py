@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from gatehouse.operators import maintenance
-from gatehouse.schemas import WAREHOUSE
+from gatehouse.plans import jobs
+from gatehouse.schemas import STATUS_TABLES, WAREHOUSE
 
 T0 = datetime(2026, 4, 1, 12, 0, 0)
 
@@ -30,6 +31,27 @@ def _sample(spark):
     ])
 
 
+def test_clean_up_finds_the_deleted_keys_once_for_all_status_tables(spark, scratch, monkeypatch):
+    rows = _sample(spark).union(_readings(spark, [_r(None, guid="g4"), _r("r9", guid=None), _r("r10", guid=None)]))
+    rows.write.parquet(f"{scratch}/readings.parquet")
+    for table in STATUS_TABLES:
+        status = rows.select("readingID", "dataMessageGUID", F.lit(None).alias("v"))
+        columns = WAREHOUSE[table]
+        status.select(*[F.col("v" if c.name not in status.columns else c.name).cast(c.dataType).alias(c.name) for c in columns]
+                      ).write.parquet(f"{scratch}/{table}.parquet")
+    plans, without_keys = [], maintenance.without_keys
+
+    def watched(status, keys):
+        plans.append(keys._jdf.queryExecution().optimizedPlan().toString())
+        return without_keys(status, keys)
+
+    monkeypatch.setattr(maintenance, "without_keys", watched)
+    got = {r.table_name: r[1:] for r in jobs.duplicate_cascade_counts(spark, scratch).collect()}
+    # r7's copy shares its key with the reading that stays; status rows without a whole key match none.
+    assert got == {"readings": (12, 5, 7), **{t: (12, 3, 9) for t in STATUS_TABLES}}
+    assert len(plans) == len(STATUS_TABLES) and not any("Join" in p for p in plans)
+
+
 def test_delete_and_list_partition_the_input(spark):
     df = _sample(spark)
     kept = maintenance.surviving_readings(df)
